@@ -10,9 +10,11 @@ state gives exactly-once results across restarts. Final counts are the sums of t
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -25,6 +27,10 @@ DELTA_SCHEMA = "shop_id long, slot long, views long, trades long, unlabelled lon
 STATE_SCHEMA = "log_file string, line_no long, shop_id long, slot long, is_trade int"
 COLUMNS = ["log_file", "line_no", "shop_id", "slot", "is_trade"]
 
+# Ship the stateful function with its helpers by value: executors then run it with only
+# pandas and pyspark installed, whether or not this package is on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _delta(sign: int, shop_id, slot, is_trade) -> tuple:
     trade = 1 if (is_trade is not None and not pd.isna(is_trade) and int(is_trade) == 1) else 0
