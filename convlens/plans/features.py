@@ -210,6 +210,80 @@ def sequence_features(inp: LogInputs, prefix: str) -> DataFrame:
     return rows.join(seq, ["slot", *keys, "context_timestamp"], "left").select("instance_id", *cols)
 
 
+def keyed_group_features(inp: LogInputs) -> DataFrame:
+    """Every feature whose statistics are keyed by the item, its brand or category, the shop
+    or a user segment, from one join per statistic key.
+
+    The per-feature builders above each re-key the target rows to their statistic and back
+    to instance_id. Here the rows visit each key once: consecutive left joins on the same
+    key reuse its partitioning, the statistics of small keys (gender, occupation, age, hour)
+    are broadcast by adaptive execution from their measured size, and the derived columns
+    (shares, price deviations, score drift, affinities) are plain expressions over the
+    joined statistics. The results equal those of the per-feature builders.
+    """
+    hist, targets = inp.history, inp.targets
+    brand, cate, age = "item_brand_id", "item_second_cate", "user_age_level"
+    rows = targets.select(
+        "instance_id", "slot", "item_id", brand, cate, "shop_id", "user_gender_id", "user_occupation_id", age, "hour",
+        "item_price_level", *SHOP_SCORES,
+    )
+    steps = [
+        (["item_id"], [H.conversion_stats(hist, ["item_id"], "item"), S.slice_count(targets, ["item_id"], "today_item_view_num")]),
+        ([brand], [H.conversion_stats(hist, [brand], "item_brand"), H.value_profile(hist, [brand], "item_price_level", "brand_price_level")]),
+        ([cate], [H.conversion_stats(hist, [cate], "item_cate"), H.value_profile(hist, [cate], "item_price_level", "cate_price_level")]),
+        (
+            ["shop_id"],
+            [
+                H.conversion_stats(hist, ["shop_id"], "shop"),
+                H.value_means(hist, ["shop_id"], SHOP_SCORES),
+                S.slice_mean(targets, ["shop_id"], "item_price_level", "shop_price_level_avg"),
+                S.slice_count(targets, ["shop_id"], "today_shop_view_num"),
+            ],
+        ),
+        ([age], [H.conversion_stats(hist, [age], "user_age"), H.value_profile(hist, [age], "item_price_level", "user_age_view_price_level")]),
+        (["user_gender_id"], [H.conversion_stats(hist, ["user_gender_id"], "user_gender")]),
+        (["user_occupation_id"], [H.conversion_stats(hist, ["user_occupation_id"], "user_occupation")]),
+        (["hour"], [H.conversion_stats(hist, ["hour"], "time")]),
+        ([brand, "user_gender_id"], [H.trade_sums(hist, [brand, "user_gender_id"], "_brand_gender")]),
+        ([brand, age], [H.trade_sums(hist, [brand, age], "_brand_age")]),
+    ]
+    for keys, stats in steps:
+        for frame in stats:
+            rows = rows.join(frame, ["slot", *keys], "left")
+
+    price = F.col("item_price_level").cast("double")
+    out = [F.col("instance_id")]
+    for prefix in CONVERSION_KEYS:
+        out += _conversion_columns(prefix)
+    out += [
+        (F.col("item_trade_num").cast("double") / (F.lit(1.0) + F.col("item_cate_trade_num"))).alias("item_pct_in_cate"),
+        (F.col("item_trade_num").cast("double") / (F.lit(1.0) + F.col("item_brand_trade_num"))).alias("item_pct_in_brand"),
+    ]
+    for prefix in PROFILE_KEYS:
+        out += [F.col(f"{prefix}_{s}") for s in ("avg", "min", "max", "std", "median", "mode")]
+    for name, mean in (("brand", "brand_price_level_avg"), ("cate", "cate_price_level_avg"), ("shop", "shop_price_level_avg")):
+        value = price - F.col(mean)
+        out += [value.alias(f"above_{name}_price_level_avg_value"), F.try_divide(value, F.col(mean)).alias(f"above_{name}_price_level_avg_rate")]
+    # The age-group deviation subtracts the average from itself, as the feature set defines it.
+    same = F.col("user_age_view_price_level_avg") - F.col("user_age_view_price_level_avg")
+    out += [
+        same.alias("above_user_view_price_level_avg_value"),
+        F.try_divide(same, F.col("user_age_view_price_level_avg")).alias("above_user_view_price_level_avg_rate"),
+    ]
+    out += [
+        F.coalesce(F.try_divide(F.lit(100.0) * (F.col(s) - F.col(f"{s}_past")), F.col(f"{s}_past")), F.lit(0.0)).alias(f"{s}_inc")
+        for s in SHOP_SCORES
+    ]
+    out += [F.col("shop_price_level_avg"), F.col("today_shop_view_num"), F.col("today_item_view_num")]
+    for pair, prefix in (("_brand_gender", "brand_gender"), ("_brand_age", "brand_age")):
+        num = F.coalesce(F.col(pair), F.lit(0).cast("bigint"))
+        out += [
+            num.alias(f"{prefix}_trade_num"),
+            F.coalesce(num.cast("double") / (F.lit(1.0) + F.col("item_brand_trade_num")), F.lit(0.0)).alias(f"{prefix}_rate"),
+        ]
+    return rows.select(*out)
+
+
 # Queries over the raw tables in `data_dir`.
 
 
