@@ -215,11 +215,14 @@ def keyed_group_features(inp: LogInputs) -> DataFrame:
     or a user segment, from one join per statistic key.
 
     The per-feature builders above each re-key the target rows to their statistic and back
-    to instance_id. Here the rows visit each key once: consecutive left joins on the same
-    key reuse its partitioning, the statistics of small keys (gender, occupation, age, hour)
-    are broadcast by adaptive execution from their measured size, and the derived columns
-    (shares, price deviations, score drift, affinities) are plain expressions over the
-    joined statistics. The results equal those of the per-feature builders.
+    to instance_id. Here the rows visit each key once: the statistics of one key are merged
+    first with a full outer join, at one row per (slot, key), and the rows then take a
+    single left join per key. Each of those joins reads two shuffles, so adaptive execution
+    can split a hot item's or shop's partition of the rows across tasks, and statistics of
+    small keys (gender, occupation, age, hour) are broadcast from their measured size. The
+    derived columns (shares, price deviations, score drift, affinities) are plain
+    expressions over the joined statistics. The results equal those of the per-feature
+    builders.
     """
     hist, targets = inp.history, inp.targets
     brand, cate, age = "item_brand_id", "item_second_cate", "user_age_level"
@@ -248,8 +251,10 @@ def keyed_group_features(inp: LogInputs) -> DataFrame:
         ([brand, age], [H.trade_sums(hist, [brand, age], "_brand_age")]),
     ]
     for keys, stats in steps:
-        for frame in stats:
-            rows = rows.join(frame, ["slot", *keys], "left")
+        merged = stats[0]
+        for frame in stats[1:]:
+            merged = merged.join(frame, ["slot", *keys], "full")
+        rows = rows.join(merged, ["slot", *keys], "left")
 
     price = F.col("item_price_level").cast("double")
     out = [F.col("instance_id")]
