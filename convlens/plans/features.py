@@ -201,6 +201,20 @@ def item_pricerank_features(inp: LogInputs) -> DataFrame:
     return rows.join(ranks, ["slot", "item_second_cate", "item_price_level"], "left").select("instance_id", "item_pricerank_in_cate")
 
 
+def item_rank_group_features(inp: LogInputs) -> DataFrame:
+    """The three same-half-day ranks from one frame: the item's history purchases are joined
+    once, and each rank table (distinct values per group, small) joins on its own key."""
+    base = _item_trade_num(inp)
+    rows = base
+    for keys, value, out in (
+        (["item_second_cate"], "item_trade_num", "item_rank_in_cate"),
+        (["item_brand_id"], "item_trade_num", "item_rank_in_brand"),
+        (["item_second_cate"], "item_price_level", "item_pricerank_in_cate"),
+    ):
+        rows = rows.join(S.rank_within(base, keys, value, out), ["slot", *keys, value], "left")
+    return rows.select("instance_id", "item_rank_in_cate", "item_rank_in_brand", "item_pricerank_in_cate")
+
+
 def sequence_features(inp: LogInputs, prefix: str) -> DataFrame:
     entity = SEQUENCE_ENTITIES[prefix]
     keys = ["user_id", entity]

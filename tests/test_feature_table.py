@@ -26,3 +26,19 @@ def test_keyed_frame_equals_per_feature_builders(spark, sf_small, odd_dir):
             mine = merged.select(*part.columns)
             assert mine.exceptAll(part).count() == 0, part.columns
             assert part.exceptAll(mine).count() == 0, part.columns
+
+
+def test_rank_frame_equals_per_rank_builders(spark, sf_small, odd_dir):
+    for data_dir in (sf_small, odd_dir):
+        inp = load_inputs(spark, data_dir)
+        parts = [
+            FT.item_rank_features(inp, "item_second_cate", "item_rank_in_cate"),
+            FT.item_rank_features(inp, "item_brand_id", "item_rank_in_brand"),
+            FT.item_pricerank_features(inp),
+        ]
+        merged = FT.item_rank_group_features(inp).checkpoint(eager=True)
+        assert merged.count() == inp.targets.count()
+        for part in parts:
+            mine = merged.select(*part.columns)
+            assert mine.exceptAll(part).count() == 0, part.columns
+            assert part.exceptAll(mine).count() == 0, part.columns
