@@ -215,6 +215,21 @@ def item_rank_group_features(inp: LogInputs) -> DataFrame:
     return rows.select("instance_id", "item_rank_in_cate", "item_rank_in_brand", "item_pricerank_in_cate")
 
 
+def sequence_group_features(inp: LogInputs) -> DataFrame:
+    """All visit sequences from one frame: each entity's positions join the rows on their own
+    key (user, entity, time), so every join still reads two shuffles that adaptive execution
+    can split for a very active user, and the rows are re-keyed to instance_id once."""
+    entities = sorted(set(SEQUENCE_ENTITIES.values()))
+    base = inp.targets.select("instance_id", "slot", "user_id", *entities, "context_timestamp")
+    rows = base
+    cols = []
+    for prefix, entity in SEQUENCE_ENTITIES.items():
+        seq = S.visit_sequence(base.select("slot", "user_id", entity, "context_timestamp"), ["user_id", entity], "context_timestamp", prefix)
+        rows = rows.join(seq, ["slot", "user_id", entity, "context_timestamp"], "left")
+        cols += [f"{prefix}_{s}" for s in ("rev_time", "time", "num", "pct")]
+    return rows.select("instance_id", *cols)
+
+
 def sequence_features(inp: LogInputs, prefix: str) -> DataFrame:
     entity = SEQUENCE_ENTITIES[prefix]
     keys = ["user_id", entity]

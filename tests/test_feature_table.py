@@ -42,3 +42,15 @@ def test_rank_frame_equals_per_rank_builders(spark, sf_small, odd_dir):
             mine = merged.select(*part.columns)
             assert mine.exceptAll(part).count() == 0, part.columns
             assert part.exceptAll(mine).count() == 0, part.columns
+
+
+def test_sequence_frame_equals_per_entity_builders(spark, sf_small, odd_dir):
+    for data_dir in (sf_small, odd_dir):
+        inp = load_inputs(spark, data_dir)
+        merged = FT.sequence_group_features(inp).checkpoint(eager=True)
+        assert merged.count() == inp.targets.count()
+        for prefix in FT.SEQUENCE_ENTITIES:
+            part = FT.sequence_features(inp, prefix)
+            mine = merged.select(*part.columns)
+            assert mine.exceptAll(part).count() == 0, prefix
+            assert part.exceptAll(mine).count() == 0, prefix
