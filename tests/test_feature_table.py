@@ -1,4 +1,7 @@
-"""The feature table's merged keyed frame equals the per-feature builders it replaces."""
+"""The feature table: its merged frames equal the per-feature builders they replace, and its
+columns equal the single-feature queries on the same rows."""
+
+from pyspark.sql import functions as F
 
 from convlens.plans import features as FT
 from convlens.plans.context import load_inputs
@@ -54,3 +57,46 @@ def test_sequence_frame_equals_per_entity_builders(spark, sf_small, odd_dir):
             mine = merged.select(*part.columns)
             assert mine.exceptAll(part).count() == 0, prefix
             assert part.exceptAll(mine).count() == 0, prefix
+
+
+# Single-feature queries, each compared with DuckDB SQL elsewhere in the tests, whose columns
+# the feature table carries unchanged.
+SINGLE_QUERIES = [
+    "item_conversion_stats", "brand_conversion_stats", "category_conversion_stats", "shop_conversion_stats",
+    "gender_conversion_stats", "occupation_conversion_stats", "age_conversion_stats", "hour_conversion_stats",
+    "item_trade_share", "brand_gender_affinity", "brand_age_affinity", "brand_price_profile",
+    "category_price_profile", "age_price_profile", "shop_slice_price_avg", "price_above_group_avg",
+    "shop_score_drift", "user_history_views", "slice_view_counts", "hourly_query_counts",
+    "item_rank_in_cate", "item_rank_in_brand", "item_pricerank_in_cate", "user_shop_sequence",
+    "user_item_sequence", "user_brand_sequence", "user_query_category_sequence",
+    "user_item_category_sequence", "user_keyword_sequence",
+]
+
+
+def test_feature_table_carries_the_single_feature_queries(spark, sf_small):
+    from convlens.plans import feature_table as FTB
+
+    table = FTB.feature_table(spark, sf_small)
+    n = table.count()
+    covered = set()
+    for name in SINGLE_QUERIES:
+        single = getattr(FT, name)(spark, sf_small)
+        cols = [c for c in single.columns if c != "instance_id"]
+        covered.update(cols)
+        want = single.join(table.select("instance_id"), "instance_id", "left_semi")
+        assert want.count() == n, name
+        pairs = table.select("instance_id", *[F.col(c).alias(f"got_{c}") for c in cols]).join(want, "instance_id")
+        assert pairs.count() == n, name
+        # Doubles may differ in the last bits, as sums run in another partition order.
+        kinds = dict(single.dtypes)
+        bad = F.lit(False)
+        for c in cols:
+            got, exp = F.col(f"got_{c}"), F.col(c)
+            if kinds[c] == "double":
+                close = F.abs(got - exp) <= F.lit(1e-9) * (F.lit(1.0) + F.abs(exp))
+                same = (got.isNull() & exp.isNull()) | F.coalesce(close, F.lit(False))
+            else:
+                same = got.eqNullSafe(exp)
+            bad = bad | ~same
+        assert pairs.filter(bad).count() == 0, name
+    assert covered <= set(FTB.FEATURE_COLUMNS)
