@@ -73,15 +73,31 @@ SINGLE_QUERIES = [
 ]
 
 
+# Row-level queries and the columns of theirs that the feature table carries.
+ROW_QUERIES = {
+    "item_caterank_in_predict": None,
+    "query_property_match": None,
+    "item_match_level": None,
+    "rebase_level_codes": None,
+    "shop_total_score": None,
+    "label_encode": None,
+    "time_parts": ["context_time"],
+}
+
+
 def test_feature_table_carries_the_single_feature_queries(spark, sf_small):
     from convlens.plans import feature_table as FTB
+    from convlens.plans import preparation
 
     table = FTB.feature_table(spark, sf_small)
     n = table.count()
     covered = set()
-    for name in SINGLE_QUERIES:
-        single = getattr(FT, name)(spark, sf_small)
-        cols = [c for c in single.columns if c != "instance_id"]
+    singles = [(getattr(FT, name)(spark, sf_small), None) for name in SINGLE_QUERIES]
+    singles += [(getattr(preparation, name)(spark, sf_small), keep) for name, keep in ROW_QUERIES.items()]
+    for single, keep in singles:
+        cols = keep or [c for c in single.columns if c != "instance_id"]
+        single = single.select("instance_id", *cols)
+        name = ",".join(cols)
         covered.update(cols)
         want = single.join(table.select("instance_id"), "instance_id", "left_semi")
         assert want.count() == n, name
@@ -100,3 +116,10 @@ def test_feature_table_carries_the_single_feature_queries(spark, sf_small):
             bad = bad | ~same
         assert pairs.filter(bad).count() == 0, name
     assert covered <= set(FTB.FEATURE_COLUMNS)
+    # Every feature is checked except the raw attributes, which the table copies as cleaned.
+    raw = {
+        "item_price_level", "item_sales_level", "item_collected_level", "item_pv_level", "user_gender_id",
+        "shop_review_num_level", "shop_review_positive_rate", "shop_score_service", "shop_score_delivery",
+        "shop_score_description",
+    }
+    assert set(FTB.FEATURE_COLUMNS) - covered == raw
