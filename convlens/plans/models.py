@@ -93,14 +93,18 @@ def _report(name: str, model: PipelineModel, train: DataFrame, val: DataFrame, r
     return report
 
 
-# Logistic regression on standardised numeric attributes.
+# Logistic regression on standardised numeric attributes. A missing value takes the training
+# mean of its column, so it standardises to 0. Filling with 0 instead would put a missing shop
+# score (scores lie near 1) many deviations below the mean, where the linear model's largest
+# weight turns it into a near-certain prediction.
 
 
 def train_logistic_dense(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, L.FitReport, DataFrame]:
     rows = _persisted(model_inputs(spark, data_dir))
     train, val, test = _splits(rows)
-    params = EN.fit_standardizer(train, NUMERIC_FEATURES)
-    stages = [L.standardizer_stage(params), L.assembler([f"z_{c}" for c in NUMERIC_FEATURES])]
+    fill = EN.fit_means(train, NUMERIC_FEATURES)
+    params = EN.fit_standardizer(train, NUMERIC_FEATURES, fill)
+    stages = [L.standardizer_stage(params, fill=fill), L.assembler([f"z_{c}" for c in NUMERIC_FEATURES])]
     model = L.fit_logistic(train, stages)
     return model, _report("logistic_dense", model, train, val), test
 
