@@ -1,6 +1,7 @@
 """The feature table: its merged frames equal the per-feature builders they replace, and its
 columns equal the single-feature queries on the same rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from convlens.plans import features as FT
@@ -85,15 +86,17 @@ ROW_QUERIES = {
 }
 
 
-def test_feature_table_carries_the_single_feature_queries(spark, sf_small):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_feature_table_carries_the_single_feature_queries(spark, sf_small, odd_dir, which):
     from convlens.plans import feature_table as FTB
     from convlens.plans import preparation
 
-    table = FTB.feature_table(spark, sf_small)
+    data_dir = {"small": sf_small, "odd": odd_dir}[which]
+    table = FTB.feature_table(spark, data_dir)
     n = table.count()
     covered = set()
-    singles = [(getattr(FT, name)(spark, sf_small), None) for name in SINGLE_QUERIES]
-    singles += [(getattr(preparation, name)(spark, sf_small), keep) for name, keep in ROW_QUERIES.items()]
+    singles = [(getattr(FT, name)(spark, data_dir), None) for name in SINGLE_QUERIES]
+    singles += [(getattr(preparation, name)(spark, data_dir), keep) for name, keep in ROW_QUERIES.items()]
     for single, keep in singles:
         cols = keep or [c for c in single.columns if c != "instance_id"]
         single = single.select("instance_id", *cols)
