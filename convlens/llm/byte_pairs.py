@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,9 @@ from convlens.llm.packing import SPLIT_PATTERN, read_ranks
 NO_PAIR = np.int32(2**31 - 1)
 WIDTHS = (4, 6, 8, 12, 16, 24, 32, 64, 128, 256)
 CELLS = 1 << 20  # of one matrix
-TEXT_BYTES = 4 << 20  # encoded at a time
+TEXT_BYTES = 2 << 20  # encoded at a time
+DECODED_ROWS = 500  # at a time
+KNOWN_PIECES = 300_000  # remembered between texts
 
 
 class PairTable:
@@ -126,7 +129,12 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.table = ranks, PairTable(ranks)
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.split = regex.compile(SPLIT_PATTERN.replace(r"\s+(?!\S)", r"\p{White_Space}+(?!\P{White_Space})").replace(r"|\s+", r"|\p{White_Space}+").replace(r"[^\s", r"[^\p{White_Space}"))
+        self.split = regex.compile(SPLIT_PATTERN)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.index: dict[str, int] = {}  # pieces met so far, whose ids follow each other in `flat`
+        self.flat, self.sizes = self.bytes[:0], np.empty(0, np.int64)
 
     def pieces(self, pieces: list[bytes]) -> list[np.ndarray]:
         """Ids of each piece: by the vocabulary where it is one token, else by merging pairs."""
@@ -154,12 +162,15 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and where each text ends in them."""
-        index: dict[str, int] = {}
+        if len(self.index) > KNOWN_PIECES:
+            self._forget()
+        index, known = self.index, len(self.index)
         found = [[index.setdefault(p, len(index)) for p in self.split.findall(t or "")] for t in texts]
-        ids = self.pieces([p.encode() for p in index])
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.concatenate([self.bytes[:0], *ids])
-        order = np.fromiter((p for f in found for p in f), np.int64)
+        ids = self.pieces([p.encode() for p in islice(index, known, None)])
+        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, ids), np.int64, len(ids))])
+        self.flat = np.concatenate([self.flat, *ids])
+        sizes, flat = self.sizes, self.flat
+        order = np.fromiter(chain.from_iterable(found), np.int64)
         n = sizes[order]
         starts = (np.cumsum(sizes) - sizes)[order] - (np.cumsum(n) - n)
         values = flat[np.repeat(starts, n) + np.arange(n.sum())]
@@ -206,10 +217,23 @@ def decode_ids(encoded: DataFrame, rank_lines: list[bytes], ids: str = "ids", ou
     at = encoded.columns.index(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in read_ranks(lines.value).items()}
+        ranks = read_ranks(lines.value)
+        tokens = np.frombuffer(b"".join(ranks), np.uint8)
+        sizes, starts = np.zeros(max(ranks.values()) + 1, np.int64), np.zeros(max(ranks.values()) + 1, np.int64)
+        sizes[list(ranks.values())] = lengths = np.fromiter(map(len, ranks), np.int64, len(ranks))
+        starts[list(ranks.values())] = np.cumsum(lengths) - lengths
         for batch in batches:
-            decoded = [b"".join(map(tokens.__getitem__, row or ())) for row in batch.column(at).to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, out])
+            for lo in range(0, len(batch), DECODED_ROWS):
+                part = batch.slice(lo, DECODED_ROWS)
+                rows = part.column(at)
+                values = rows.flatten().to_numpy(zero_copy_only=False)
+                n = sizes[values]
+                ends = np.concatenate([[0], np.cumsum(n)])
+                content = tokens[np.repeat(starts[values] - ends[:-1], n) + np.arange(ends[-1])]
+                counts = rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+                offsets = ends[np.concatenate([[0], np.cumsum(counts)])].astype(np.int32)
+                decoded = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+                yield pa.record_batch([*part.columns, decoded], [*batch.schema.names, out])
 
     schema = encoded.select("*", F.lit(b"").alias(out)).schema
     return encoded.mapInArrow(run, schema)
