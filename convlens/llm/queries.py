@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convlens.llm import byte_pairs, exact_dedup, language, main_text, packing, quality_rules
+from convlens.llm import byte_pairs, exact_dedup, language, main_text, packing, passage_dedup, quality_rules
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens in training sequences of 2048, one row per piece."""
     pieces = packing.pack_examples(_table(spark, data_dir, "documents"), rank_lines(), end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document holds."""
+    cut = passage_dedup.without_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), quality_rules.WHITE_SPACE, " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
