@@ -7,14 +7,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from convlens.llm.storage import stored
 from convlens.llm.text import window_hashes, word_hashes
 
 GRAM = 5  # words of an anchor
 CELL_BITS = 40  # the sketch has 2**40 cells, of which only those in use are stored
+RUN_BITS = 24  # a place is a window's start and, in the low bits, how many windows follow each other
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -36,58 +36,76 @@ def window_cells(hashes: np.ndarray, window: int) -> np.ndarray:
     return (lowest >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
-def _spread(keys: pa.Array, parts: list[np.ndarray], *more: list[np.ndarray]) -> list[pa.Array]:
-    """Repeat each key for its values, and join the values."""
-    at = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-    return [keys.take(pa.array(at)), *(pa.array(np.concatenate(p) if p else np.empty(0, np.int64), pa.int64()) for p in (parts, *more))]
+def _runs(doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Consecutive places of a document as one: index of each run's first place, and run lengths."""
+    first = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(doc, prepend=-1) != 0))
+    return first, np.diff(np.append(first, len(at)))
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Start of each window whose words also start in a document with a smaller key: key, at.
-
-    First pass: every partition counts the documents that touch each cell of a count-min sketch,
-    and the counts are added up. The sketch has one wide row and is stored by cell, so it grows
-    with the corpus, is never held in one place, and needs no further rows to keep apart windows
-    that differ. It can only overestimate. Second pass: windows whose cell counts two documents
-    or more are grouped by their full 128-bit fingerprint, and nothing else is.
+    """Windows whose words also start in a document with a smaller key: key, and places of runs.
+
+    `docs` has the columns key and text first. First pass: every partition counts the documents
+    that touch each cell of a count-min sketch, and the counts are added up. The sketch has one
+    wide row and is stored by cell, so it grows with the corpus, is never held in one place, and
+    needs no further rows to keep apart windows that differ. It can only overestimate. Second
+    pass: windows whose cell counts two documents or more are grouped by their fingerprint, and
+    nothing else is. Each batch first settles its own repeats and sends a window on only for its
+    smallest key, so a passage that a third of all documents hold stays a small group.
     """
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             touched = [np.unique(window_cells(word_hashes((t or b"").split()), window)) for t in batch.column(1).to_pylist()]
-            yield pa.record_batch(_spread(batch.column(0), touched), ["key", "cell"])
+            at = np.repeat(np.arange(len(touched)), [len(t) for t in touched])
+            yield pa.record_batch([batch.column(0).take(pa.array(at)), pa.array(np.concatenate(touched))], ["key", "cell"])
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = batch.column(2).is_valid()
-            batch = batch.filter(keep)
-            at, first, second = [], [], []
-            for text, shared in zip(batch.column(1).to_pylist(), batch.column(2)):
+            batch = batch.filter(batch.column(0).is_valid())
+            keys = batch.column(1).to_numpy()
+            doc, at, prints = [], [], []
+            for i, (text, shared) in enumerate(zip(batch.column(2).to_pylist(), batch.column(0))):
                 hashes = word_hashes((text or b"").split())
-                found = np.flatnonzero(np.isin(window_cells(hashes, window), shared.values.to_numpy(zero_copy_only=False)))
+                found = np.flatnonzero(np.isin(window_cells(hashes, window), shared.values.to_numpy()))
+                doc.append(np.full(len(found), i))
                 at.append(found)
-                first.append(window_hashes(hashes, window, 0)[found].view(np.int64))
-                second.append(window_hashes(hashes, window, 1)[found].view(np.int64))
-            yield pa.record_batch(_spread(batch.column(0), at, first, second), ["key", "at", "h1", "h2"])
-
-    touched = docs.mapInArrow(cells, "key long, cell long")
+                prints.append(window_hashes(hashes, window)[found].view(np.int64))
+            if not doc:
+                continue
+            doc, at, prints = np.concatenate(doc), np.concatenate(at), np.concatenate(prints)
+            key = keys[doc]
+            order = np.lexsort((key, prints))
+            starts = np.diff(prints[order], prepend=~prints[order[:1]]) != 0
+            smallest = np.empty_like(key)
+            smallest[order] = key[order][np.flatnonzero(starts)[np.cumsum(starts) - 1]]
+            open_ = key == smallest
+            yield pa.record_batch([pa.array(x) for x in (prints[open_], key[open_], at[open_] << RUN_BITS | 1, np.zeros(open_.sum(), bool))], names)
+            doc, at, key = doc[~open_], at[~open_], key[~open_]
+            first, length = _runs(doc, at)
+            place = at[first] << RUN_BITS | length
+            yield pa.record_batch([pa.array(x) for x in (place * 0x5851F42D4C957F2D ^ key[first], key[first], place, np.ones(len(first), bool))], names)
+
+    names = ["print", "key", "place", "settled"]
+    touched = docs.select("key", "text").mapInArrow(cells, "key long, cell long")
     crowded = touched.groupBy("cell").agg(F.count("key").alias("n")).where("n > 1").select("cell")
     shared = touched.join(crowded, "cell").groupBy("key").agg(F.collect_list("cell").alias("cells"))
-    found = docs.join(shared, "key", "left").select("key", "text", "cells").mapInArrow(suspects, "key long, at long, h1 long, h2 long")
-    found = stored(found, "suspect-windows")
-    first = found.groupBy("h1", "h2").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").drop("last")
-    return found.join(first, ["h1", "h2"]).where("key > first").select("key", "at")
+    found = docs.join(shared, "key", "left").select("cells", *docs.columns)
+    found = found.mapInArrow(suspects, "print long, key long, place long, settled boolean")
+    first = F.min(F.when(~F.col("settled"), F.col("key"))).over(Window.partitionBy("print"))
+    return found.withColumn("first", first).where("settled or key > first").select("key", "place")
 
 
-def cut(text: bytes, starts: np.ndarray, window: int) -> tuple[bytes, int, int]:
+def cut(text: bytes, places: np.ndarray, window: int) -> tuple[bytes, int, int]:
     """The text without the words that the windows cover, its number of words, and of those cut.
 
     White space before a kept word stays as it was.
     """
     words = [m.span() for m in _WORD.finditer(text)]
     cover = np.zeros(len(words) + 1, np.int64)
+    starts, lengths = places >> RUN_BITS, places & ((1 << RUN_BITS) - 1)
     np.add.at(cover, starts, 1)
-    np.add.at(cover, starts + window, -1)
+    np.add.at(cover, starts + lengths + window - 1, -1)
     gone = np.cumsum(cover[:-1]) > 0
     kept, at = [], 0
     for i in np.flatnonzero(np.diff(gone, prepend=False, append=False)):
@@ -113,18 +131,18 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
     which replace existing ones of these names.
     """
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    named = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text"))
-    removed = repeated_windows(named, window).groupBy("key").agg(F.collect_set("at").alias("starts"))
     others = [F.col(c).alias(f"in_{i}") for i, c in enumerate(columns) if c not in (key, text)]
-    source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text"), *others) if others else named
-    joined = source.join(removed, "key", "left").select("starts", *source.columns)
+    # Both joins take the same columns by the same key, so the texts are shuffled once.
+    source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text"), *others)
+    removed = repeated_windows(source, window).groupBy("key").agg(F.collect_list("place").alias("places"))
+    joined = source.join(removed, "key", "left").select("places", *source.columns)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for body, starts in zip(batch.column(2).to_pylist(), batch.column(0)):
-                if starts.is_valid:
-                    out.append(cut(body, starts.values.to_numpy(zero_copy_only=False), window))
+            for body, places in zip(batch.column(2).to_pylist(), batch.column(0)):
+                if places.is_valid:
+                    out.append(cut(body, places.values.to_numpy(), window))
                 else:
                     out.append((body, len((body or b"").split()), 0))
             texts, words, gone = zip(*out) if out else ((), (), ())
