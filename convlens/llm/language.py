@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import string
 from collections import defaultdict
 from collections.abc import Iterator
@@ -13,6 +14,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from convlens.llm.storage import broadcast_model
+
 UNKNOWN = "und"
 BLOCK = 4096  # bytes of text that are compressed at a time
 LEVEL = 3
@@ -75,11 +78,12 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
 
     Returns key, lang_pred, score and rejected.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs, model)
     frame = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, compressors = list(shared.value.dictionaries), shared.value.compressors()
+        languages = pickle.loads(shared.value)
+        names, compressors = list(languages.dictionaries), languages.compressors()
 
         def judge(value: str | None) -> tuple[str, float, bool]:
             body = plain(value or "")

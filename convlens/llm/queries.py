@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convlens.llm import byte_pairs, exact_dedup, language, main_text, packing, passage_dedup, quality_rules
+from convlens.llm import byte_pairs, exact_dedup, language, main_text, packing, passage_dedup, quality_model, quality_rules, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +71,21 @@ def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = passage_dedup.without_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), quality_rules.WHITE_SPACE, " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learnt from four fifths of the labels."""
+    docs = _table(spark, data_dir, "documents")
+    model = quality_model.fit_quality(docs, _table(spark, data_dir, "labels").where(_fold(5) != 0))
+    return _scored(quality_model.score_quality(docs, model), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labels."""
+    docs = _table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, _table(spark, data_dir, "labels").where(_fold(5) != 0))
+    return _scored(toxicity.score_toxicity(docs, model), 0.5)
+
+
+def _scored(scores: DataFrame, threshold: float) -> DataFrame:
+    return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -1,7 +1,8 @@
-"""Intermediate results in the shared checkpoint folder."""
+"""What jobs share: intermediate results in the checkpoint folder, and fitted models."""
 
 from __future__ import annotations
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 
 from convlens.session import work_dir
@@ -15,3 +16,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_model(df: DataFrame, model: object) -> Broadcast:
+    """Broadcast a model with its classes, for `pickle.loads` on executors that may lack this package."""
+    return df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
