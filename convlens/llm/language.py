@@ -67,14 +67,39 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", s
     return LanguageModel({k: b" ".join(parts[k])[-dictionary_bytes:] for k in sorted(parts) if any(parts[k])})
 
 
+@dataclass(frozen=True)
+class Verdict:
+    language: str
+    score: float
+    rejected: bool
+
+
+class Judge:
+    """A model ready to use in one task."""
+
+    def __init__(self, model: LanguageModel, margin: float):
+        self.names, self.compressors, self.margin = list(model.dictionaries), model.compressors(), margin
+
+    def __call__(self, text: str | None) -> Verdict:
+        if not self.names or not any(map(str.isalpha, text or "")):
+            return Verdict(UNKNOWN, 0.0, True)
+        body = plain(text)
+        blocks = [body[i : i + BLOCK] for i in range(0, len(body), BLOCK)] or [b""]
+        sizes = np.array([sum(len(c.compress(b)) for b in blocks) for c in self.compressors], float)
+        best = int(sizes.argmin())
+        score = 1 / np.exp((sizes[best] - sizes) / 2).sum()
+        second = np.partition(sizes, 1)[1] if len(sizes) > 1 else np.inf
+        return Verdict(self.names[best], float(score), bool(second - sizes[best] < self.margin * sizes[best]))
+
+
 def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text", margin: float = 0.005) -> DataFrame:
     """The language whose dictionary compresses each whole text best.
 
-    The words of the whole text are compressed in blocks, so every part of a long text counts. The score is the
-    softmax of the saved bytes, from 1/languages to 1. `rejected` marks texts whose best and
-    second-best sizes differ by less than `margin` of the best, and texts without a letter, which
-    also get the language `und` and score 0. Ties go to the first language by name. Missing keys
-    and repeated rows pass through; other columns are ignored; an empty model rejects all.
+    The words of the whole text are compressed in blocks, so every part of a long text counts. The
+    score is the softmax of the saved bytes, from 1/languages to 1. `rejected` marks texts whose
+    best and second-best sizes differ by less than `margin` of the best, and texts without a letter,
+    which also get the language `und` and score 0. Ties go to the first language by name. Missing
+    keys and repeated rows pass through; other columns are ignored; an empty model rejects all.
 
     Returns key, lang_pred, score and rejected.
     """
@@ -82,24 +107,23 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
     frame = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages = pickle.loads(shared.value)
-        names, compressors = list(languages.dictionaries), languages.compressors()
-
-        def judge(value: str | None) -> tuple[str, float, bool]:
-            body = plain(value or "")
-            if not names or not any(map(str.isalpha, value or "")):
-                return UNKNOWN, 0.0, True
-            blocks = [body[i : i + BLOCK] for i in range(0, len(body), BLOCK)] or [b""]
-            sizes = np.array([sum(len(c.compress(b)) for b in blocks) for c in compressors], float)
-            best = int(sizes.argmin())
-            score = 1 / np.exp((sizes[best] - sizes) / 2).sum()
-            second = np.partition(sizes, 1)[1] if len(sizes) > 1 else np.inf
-            return names[best], float(score), bool(second - sizes[best] < margin * sizes[best])
-
+        judge = Judge(pickle.loads(shared.value), margin)
         for batch in batches:
-            judged = list(map(judge, batch.column(1).to_pylist()))
-            columns = [pa.array([j[i] for j in judged], t) for i, t in enumerate((pa.string(), pa.float64(), pa.bool_()))]
+            found = [judge(t) for t in batch.column(1).to_pylist()]
+            columns = [pa.array([v.language for v in found], pa.string()), pa.array([v.score for v in found], pa.float64()), pa.array([v.rejected for v in found], pa.bool_())]
             yield pa.record_batch([batch.column(0), *columns], ["key", "lang_pred", "score", "rejected"])
 
     schema = f"key {frame.schema['key'].dataType.simpleString()}, lang_pred string, score double, rejected boolean"
     return frame.mapInArrow(run, schema).withColumnRenamed("key", key)
+
+
+def with_clear_language(docs: DataFrame, model: LanguageModel, text: str = "text", margin: float = 0.005) -> DataFrame:
+    """The documents that `identify` doesn't reject, filtered in one pass without a join."""
+    shared, at = broadcast_model(docs, model), docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge = Judge(pickle.loads(shared.value), margin)
+        for batch in batches:
+            yield batch.filter(pa.array([not judge(t).rejected for t in batch.column(at).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

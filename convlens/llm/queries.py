@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convlens.llm import byte_pairs, exact_dedup, language, main_text, packing, passage_dedup, quality_model, quality_rules, toxicity
+from convlens.llm import byte_pairs, exact_dedup, language, main_text, near_duplicates, packing, passage_dedup, quality_model, quality_rules, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,3 +89,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored(scores: DataFrame, threshold: float) -> DataFrame:
     return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shingle count and near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"))
