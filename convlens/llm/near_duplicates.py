@@ -18,7 +18,7 @@ SIZE = 5  # words of a shingle
 SIMILARITY = Fraction(3, 4)
 MATCHES = 2 ** np.arange(10)  # choices for the matches that a prefix asks for
 VERIFY_COST = 16  # of one candidate, in index entries
-CROWD = 64  # documents in a list above which pairs are not listed
+CROWD = 24  # documents in a list above which pairs are not listed
 KNOWN = 1 << 20  # frequent shingles whose counts every task gets to see
 
 
