@@ -18,8 +18,13 @@ SIZE = 5  # words of a shingle
 SIMILARITY = Fraction(3, 4)
 MATCHES = 2 ** np.arange(10)  # choices for the matches that a prefix asks for
 VERIFY_COST = 16  # of one candidate, in index entries
-CROWD = 24  # documents in a list above which pairs are not listed
+CROWD = 64  # documents in a list above which pairs are not listed
 KNOWN = 1 << 20  # frequent shingles whose counts every task gets to see
+ROWS = 1000  # handled at a time, to bound memory
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(lo, ROWS) for batch in batches for lo in range(0, len(batch), ROWS))
 
 
 def linked(a: np.ndarray, b: np.ndarray) -> bool:
@@ -74,9 +79,11 @@ def count_shingles(docs: DataFrame) -> tuple[DataFrame, Frequencies]:
         for batch in batches:
             sets = [shingle_set(t, SIZE) for t in batch.column(1).to_pylist()]
             yield pa.record_batch([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.nulls(len(sets), pa.int64())], names)
-            values, counts = np.unique(np.concatenate(sets), return_counts=True)
-            values, counts = values[counts > 1].view(np.int64), counts[counts > 1]
-            yield pa.record_batch([pa.nulls(len(values), pa.int64()), pa.array(counts), pa.array(values)], names)
+            values = np.concatenate(sets)
+            del sets
+            values.sort()
+            values, more = np.unique(values[1:][values[1:] == values[:-1]], return_counts=True)
+            yield pa.record_batch([pa.nulls(len(values), pa.int64()), pa.array(more + 1), pa.array(values.view(np.int64))], names)
 
     names = ["key", "n", "shingle"]
     found = stored(docs.mapInArrow(run, "key long, n long, shingle long"), "shingle-counts")
@@ -87,15 +94,15 @@ def count_shingles(docs: DataFrame) -> tuple[DataFrame, Frequencies]:
 
 
 def index_entries(docs: DataFrame, known: Frequencies) -> DataFrame:
-    """Entries that two or more documents share, with the size of their list and its hub.
+    """Index entries that two or more documents share, with the size of their list.
 
-    The hub is the document with the fewest rare entries: among edited copies, the least edited.
+    `crowded` is the number of a document's entries in lists that are too long for pairs.
     """
     shared = docs.sparkSession.sparkContext.broadcast((known.values, known.counts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies = Frequencies(*shared.value)
-        for batch in batches:
+        for batch in _slices(batches):
             batch = batch.filter(batch.column(0).is_valid())
             sets = [shingle_set(t, SIZE) for t in batch.column(1).to_pylist()]
             found = [prefix(s, frequencies) if len(s) else (s, 0, 0) for s in sets]
@@ -105,11 +112,20 @@ def index_entries(docs: DataFrame, known: Frequencies) -> DataFrame:
             yield pa.record_batch([pa.array(values), batch.column(0).take(pa.array(at)), *map(pa.array, facts)], names)
 
     names = ["entry", "key", "n", "need", "rare"]
-    entries = docs.mapInArrow(run, ", ".join(f"{c} long" for c in names))
-    lists = entries.groupBy("entry").agg(F.count("key").alias("size"), F.min(F.struct("rare", "n", "key")).alias("hub")).where("size > 1")
-    found = entries.join(lists.select("entry", "size", F.col("hub.key").alias("hub")), "entry")
+    entries = stored(docs.mapInArrow(run, ", ".join(f"{c} long" for c in names)), "index-entries")
+    lists = entries.groupBy("entry").agg(F.count("key").alias("size")).where("size > 1")
     crowded = F.count(F.when(F.col("size") > CROWD, 1)).over(Window.partitionBy("key"))
-    return stored(found.drop("rare").withColumn("crowded", crowded), "index-entries")
+    return stored(entries.join(lists, "entry").withColumn("crowded", crowded), "shared-entries")
+
+
+def hub_pairs(entries: DataFrame) -> DataFrame:
+    """Members of crowded lists (a) with the list's hub (b).
+
+    The hub is the document with the fewest rare entries: among edited copies, the least edited.
+    """
+    crowded = entries.where(F.col("size") > CROWD)
+    hubs = crowded.groupBy("entry").agg(F.min(F.struct("rare", "n", "key")).alias("hub")).select("entry", F.col("hub.key").alias("b"))
+    return crowded.join(hubs, "entry").where("key <> b").select(F.col("key").alias("a"), "b").distinct()
 
 
 def _pairs(lists: DataFrame, entry: str, allowed: Column, *facts: str) -> DataFrame:
@@ -147,7 +163,7 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose whole texts reach the similarity."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             found = [(a, b) for a, b, x, y in _sets(batch) if linked(x, y)]
             yield pa.record_batch([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
@@ -173,7 +189,7 @@ def against_hubs(pairs: DataFrame, texts: DataFrame, known: Frequencies) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies = Frequencies(*shared.value)
-        for batch in batches:
+        for batch in _slices(batches):
             links, docs, entries, roles = [], [], [], []
             for a, b, x, c in _sets(batch):
                 is_linked = linked(x, c)
@@ -221,7 +237,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     sizes, known = count_shingles(named)
     entries = index_entries(named, known)
     pairs = stored(listed_pairs(entries), "candidates")
-    hubs = stored(entries.where((F.col("size") > CROWD) & (F.col("key") != F.col("hub"))).select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct(), "hubs")
+    hubs = stored(hub_pairs(entries), "hubs")
     wanted = pairs.union(hubs)
     wanted = wanted.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = stored(named.join(wanted, "key", "left_semi"), "candidate-texts")
@@ -231,8 +247,15 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     roles = F.col("a_role") + F.col("b_role")
     more = _pairs(differences.join(crowded.select("entry"), "entry"), "entry", (roles > 0) & (roles < 3), "role")
     more = more.select(F.col("a_key").alias("a"), F.col("b_key").alias("b"))
-    links = verified(pairs.union(more).distinct(), texts).union(compared.where("b is not null").select("a", "b"))
+    pairs = stored(pairs.union(more).distinct(), "candidates")
+    # One partner each connects most groups; then only pairs between different groups are left to compare.
+    nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = stored(verified(nearest, texts).union(compared.where("b is not null").select("a", "b")), "links")
     groups = components(links)
+    for side in ("a", "b"):
+        pairs = pairs.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group")), side, "left")
+    apart = pairs.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b").join(nearest, ["a", "b"], "left_anti")
+    groups = components(links.union(verified(apart, texts)))
     found = sizes.groupBy("key").agg(F.max("n").alias("n_shingles")).join(groups.withColumnRenamed("node", "key"), "key", "left")
     return found.select(F.col("key").alias(key), "n_shingles", F.coalesce("component", "key").alias("component_id"))
 
