@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from convlens.llm.components import components
-from convlens.llm.storage import stored
+from convlens.llm.storage import stored, temporary
 from convlens.llm.text import shingle_set
 
 SIZE = 5  # words of a shingle
@@ -112,10 +112,10 @@ def index_entries(docs: DataFrame, known: Frequencies) -> DataFrame:
             yield pa.record_batch([pa.array(values), batch.column(0).take(pa.array(at)), *map(pa.array, facts)], names)
 
     names = ["entry", "key", "n", "need", "rare"]
-    entries = stored(docs.mapInArrow(run, ", ".join(f"{c} long" for c in names)), "index-entries")
-    lists = entries.groupBy("entry").agg(F.count("key").alias("size")).where("size > 1")
     crowded = F.count(F.when(F.col("size") > CROWD, 1)).over(Window.partitionBy("key"))
-    return stored(entries.join(lists, "entry").withColumn("crowded", crowded), "shared-entries")
+    with temporary(docs.mapInArrow(run, ", ".join(f"{c} long" for c in names)), "index-entries") as entries:
+        lists = entries.groupBy("entry").agg(F.count("key").alias("size")).where("size > 1")
+        return stored(entries.join(lists, "entry").withColumn("crowded", crowded), "shared-entries")
 
 
 def hub_pairs(entries: DataFrame) -> DataFrame:
@@ -240,22 +240,22 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     hubs = stored(hub_pairs(entries), "hubs")
     wanted = pairs.union(hubs)
     wanted = wanted.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = stored(named.join(wanted, "key", "left_semi"), "candidate-texts")
-    compared = stored(against_hubs(hubs, texts, known), "hub-comparisons")
-    differences = compared.where("entry is not null").select("entry", "role", F.col("a").alias("key"))
-    crowded = differences.groupBy("entry").agg(F.count("key").alias("size"), F.min("role").alias("lowest")).where("size > 1 and lowest < 2")
-    roles = F.col("a_role") + F.col("b_role")
-    more = _pairs(differences.join(crowded.select("entry"), "entry"), "entry", (roles > 0) & (roles < 3), "role")
-    more = more.select(F.col("a_key").alias("a"), F.col("b_key").alias("b"))
-    pairs = stored(pairs.union(more).distinct(), "candidates")
-    # One partner each connects most groups; then only pairs between different groups are left to compare.
-    nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = stored(verified(nearest, texts).union(compared.where("b is not null").select("a", "b")), "links")
-    groups = components(links)
-    for side in ("a", "b"):
-        pairs = pairs.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group")), side, "left")
-    apart = pairs.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b").join(nearest, ["a", "b"], "left_anti")
-    groups = components(links.union(verified(apart, texts)))
+    with temporary(named.join(wanted, "key", "left_semi"), "candidate-texts") as texts:
+        compared = stored(against_hubs(hubs, texts, known), "hub-comparisons")
+        differences = compared.where("entry is not null").select("entry", "role", F.col("a").alias("key"))
+        crowded = differences.groupBy("entry").agg(F.count("key").alias("size"), F.min("role").alias("lowest")).where("size > 1 and lowest < 2")
+        roles = F.col("a_role") + F.col("b_role")
+        more = _pairs(differences.join(crowded.select("entry"), "entry"), "entry", (roles > 0) & (roles < 3), "role")
+        more = more.select(F.col("a_key").alias("a"), F.col("b_key").alias("b"))
+        pairs = stored(pairs.union(more).distinct(), "candidates")
+        # One partner each connects most groups; then only pairs between different groups are left to compare.
+        nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+        links = stored(verified(nearest, texts).union(compared.where("b is not null").select("a", "b")), "links")
+        groups = components(links)
+        for side in ("a", "b"):
+            pairs = pairs.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group")), side, "left")
+        apart = pairs.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b").join(nearest, ["a", "b"], "left_anti")
+        groups = components(links.union(verified(apart, texts)))
     found = sizes.groupBy("key").agg(F.max("n").alias("n_shingles")).join(groups.withColumnRenamed("node", "key"), "key", "left")
     return found.select(F.col("key").alias(key), "n_shingles", F.coalesce("component", "key").alias("component_id"))
 
