@@ -18,6 +18,7 @@ SIZE = 5  # words of a shingle
 SIMILARITY = Fraction(3, 4)
 MATCHES = 2 ** np.arange(10)  # choices for the matches that a prefix asks for
 VERIFY_COST = 16  # of one candidate, in index entries
+CHANCE = 1 / 16  # that another document shares a rare shingle
 CROWD = 64  # documents in a list above which pairs are not listed
 KNOWN = 1 << 20  # frequent shingles whose counts every task gets to see
 ROWS = 1000  # handled at a time, to bound memory
@@ -61,7 +62,7 @@ def prefix(shingles: np.ndarray, frequencies: Frequencies) -> tuple[np.ndarray,
     least = -(-n * SIMILARITY.numerator // SIMILARITY.denominator)
     choices = MATCHES[MATCHES <= max(1, least)]
     lengths = n - least + choices
-    others = np.cumsum(counts[order])[lengths - 1]
+    others = np.cumsum(counts[order] + CHANCE)[lengths - 1]
     best = int(np.argmin(lengths + others + VERIFY_COST * others / choices))
     taken = order[: lengths[best]]
     return shingles[taken], int(choices[best]), int((counts[taken] == 0).sum())
