@@ -30,10 +30,10 @@ def predicted_entries(prediction: str | Column) -> Column:
     return F.coalesce(F.transform(split_list(col), parse), F.array().cast(_ENTRY_TYPE))
 
 
-def _lists(categories: str, properties: str) -> tuple[Column, Column]:
-    cats = split_list(categories)
-    props = F.coalesce(split_list(properties), F.array().cast("array<string>"))
-    return cats, props
+def _lists(categories: str, properties: str, prediction: str) -> tuple[Column, Column, Column]:
+    """The item's categories and properties, and the predicted entries; without properties no entry counts."""
+    entries = F.when(F.col(properties).isNotNull(), predicted_entries(prediction)).otherwise(F.array().cast(_ENTRY_TYPE))
+    return split_list(categories), split_list(properties), entries
 
 
 def category_rank(categories: str, prediction: str) -> Column:
@@ -48,11 +48,11 @@ def property_match(categories: str, properties: str, prediction: str) -> tuple[C
 
     L is the concatenated properties of the entries whose category is in the path. The count
     is the number of distinct values in both L and P, the rate that over the length of L.
-    With no matching entry the count is 0 and the rate null; a matching entry without a ':'
+    With no matching entry, or no property list, the count is 0 and the rate null; a matching entry without a ':'
     makes both null.
     """
-    cats, props = _lists(categories, properties)
-    matching = F.filter(predicted_entries(prediction), lambda e: F.array_contains(cats, e["cate"]))
+    cats, props, entries = _lists(categories, properties, prediction)
+    matching = F.filter(entries, lambda e: F.array_contains(cats, e["cate"]))
     flat = F.flatten(F.transform(matching, lambda e: e["props"]))
     malformed = F.exists(matching, lambda e: ~e["has_colon"])
     num = F.size(F.array_intersect(flat, props))
@@ -67,11 +67,12 @@ def match_level(categories: str, properties: str, prediction: str) -> Column:
     """Best depth-weighted match over entries with a ':' whose category is in the path.
 
     Each entry scores 10 * (1-based first position of its category in the path) plus
-    10 * (distinct entry properties found in P / properties in the entry). 0 when none.
+    10 * (distinct entry properties found in P / properties in the entry). 0 when none,
+    or without a property list.
     """
-    cats, props = _lists(categories, properties)
+    cats, props, entries = _lists(categories, properties, prediction)
     scored = F.transform(
-        F.filter(predicted_entries(prediction), lambda e: e["has_colon"] & F.array_contains(cats, e["cate"])),
+        F.filter(entries, lambda e: e["has_colon"] & F.array_contains(cats, e["cate"])),
         lambda e: F.lit(10.0) * F.array_position(cats, e["cate"]).cast("double")
         + F.lit(10.0) * (F.size(F.array_intersect(e["props"], props)).cast("double") / F.size(e["props"]).cast("double")),
     )

@@ -2,8 +2,8 @@
 -- item's path, and that over the number of those properties.
 WITH /*CLEAN*/
 e AS (SELECT instance_id, string_split(item_category_list, ';') AS c,
-             coalesce(string_split(item_property_list, ';'), []) AS p,
-             unnest(string_split(predict_category_property, ';')) AS entry FROM targets),
+             string_split(item_property_list, ';') AS p,
+             unnest(string_split(predict_category_property, ';')) AS entry FROM targets WHERE item_property_list IS NOT NULL),
 m AS (SELECT instance_id, p, entry, strpos(entry, ':') > 0 AS has_colon,
              string_split(substr(entry, strpos(entry, ':') + 1), ',') AS props
       FROM e WHERE list_contains(c, split_part(entry, ':', 1))),

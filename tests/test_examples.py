@@ -9,6 +9,7 @@ from convlens.functions import matching as M
 from convlens.operators import cleaning as CL
 from convlens.operators import encoding as EN
 from convlens.operators import evaluation as EV
+from convlens.operators.ordering import global_ordinal
 from convlens.plans import features as FT
 from convlens.plans.context import inputs_from
 from convlens.plans.preparation import encoded_columns
@@ -54,8 +55,14 @@ def test_query_item_matching(spark):
 def test_null_property_list_matches_nothing(spark):
     rows = spark.createDataFrame([("1;2", None, "2:a")], "item_category_list string, item_property_list string, predict_category_property string")
     num, rate = M.property_match("item_category_list", "item_property_list", "predict_category_property")
-    row = rows.select(num.alias("n"), rate.alias("r")).first()
-    assert row["n"] == 0 and row["r"] == 0.0
+    level = M.match_level("item_category_list", "item_property_list", "predict_category_property")
+    assert tuple(rows.select(num, rate, level).first()) == (0, None, 0.0)
+
+
+def test_ordinals_are_complete_when_columns_are_pruned(spark):
+    rows = spark.range(400_000).selectExpr("id", "hash(id) v", "repeat('x', 20) pad")
+    found = global_ordinal(rows, [F.col("v"), F.col("id")]).agg(F.countDistinct("ordinal"), F.min("ordinal"), F.max("ordinal")).first()
+    assert tuple(found) == (400_000, 1, 400_000)
 
 
 HISTORY = [
