@@ -72,4 +72,7 @@ def test_one_hot_rows_have_one_indicator_per_kept_value(spark, sf_small):
 def test_feature_groups_leave_out_the_same_half_day_group(spark, sf_small):
     cols = FTB.select_feature_groups(spark, sf_small).columns
     want = ["instance_id", "is_trade"] + [c for g, cs in FTB.FEATURE_GROUPS.items() if g not in FTB.SAME_SLOT_GROUPS for c in cs]
+    late = {"item_rank_in_cate", "item_rank_in_brand", "item_pricerank_in_cate", "shop_price_level_avg"}
+    assert late <= set(want) and not late & set(cols) and "item_caterank_in_predict" in cols
+    want = [c for c in want if c not in FTB.SAME_SLOT_FEATURES]
     assert cols == want and not set(FTB.FEATURE_GROUPS["leak"]) & set(cols)
