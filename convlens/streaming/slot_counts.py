@@ -1,94 +1,56 @@
 """Half-day conversion counts per shop over the impression log read as a stream.
 
 Rows arrive in delivery order, late ones included, and an impression may be delivered more
-than once. Each impression counts once, by its first delivery (smallest log_file, line_no),
-in the slot of its own time. A stateful operator keyed by instance_id keeps the delivery
-currently counted; when a smaller delivery shows up it emits a -1 for the old row and a +1
-for the new one. The deltas go to a Parquet sink, which together with the checkpointed
-state gives exactly-once results across restarts. Final counts are the sums of the deltas.
+than once. The stream reduces each delivery to the few fields the counts need and appends
+them to a Parquet sink; the sink's log and the checkpoint commit together, so a restart
+neither loses nor repeats a file. A first delivery may arrive at any time, so remembering
+every impression in streaming state would need memory without bound. The counts are taken
+from the sink instead: first delivery per impression, then sums per shop and half-day.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from convlens.functions.time import slot_of
 from convlens.operators.cleaning import null_sentinels
 from convlens.schema import IMPRESSION_SCHEMA
 
-DELTA_SCHEMA = "shop_id long, slot long, views long, trades long, unlabelled long"
-STATE_SCHEMA = "log_file string, line_no long, shop_id long, slot long, is_trade int"
-COLUMNS = ["log_file", "line_no", "shop_id", "slot", "is_trade"]
-
-# Ship the stateful function with its helpers by value: executors then run it with only
-# pandas and pyspark installed, whether or not this package is on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
+DELIVERY_SCHEMA = "instance_id long, log_file string, line_no long, shop_id long, slot long, is_trade int"
 
-def _delta(sign: int, shop_id, slot, is_trade) -> tuple:
-    trade = 1 if (is_trade is not None and not pd.isna(is_trade) and int(is_trade) == 1) else 0
-    unlabelled = 1 if (is_trade is None or pd.isna(is_trade)) else 0
-    return (shop_id, slot, sign, sign * trade, sign * unlabelled)
 
+def delivery_stream(events: DataFrame) -> DataFrame:
+    """The fields the counts need, from a streaming or plain frame of typed impression rows."""
+    rows = null_sentinels(events, cols=["shop_id", "is_trade", "line_no"])
+    return rows.select("instance_id", "log_file", "line_no", "shop_id", slot_of("context_timestamp").alias("slot"), "is_trade")
 
-def _none(v):
-    return None if v is None or pd.isna(v) else v
 
+def start_counts(spark: SparkSession, source: str, sink_dir: str, checkpoint_dir: str, files_per_batch: int | None = None) -> StreamingQuery:
+    """Start the stream over the Parquet files that `source` names; returns the running query.
 
-def first_delivery_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count deltas of one impression for one micro-batch."""
-    best = None
-    for pdf in batches:
-        for row in pdf[COLUMNS].itertuples(index=False, name=None):
-            if best is None or (row[0], row[1]) < (best[0], best[1]):
-                best = row
-    if best is None:
-        return
-    out = []
-    if state.exists:
-        old = state.get
-        if (best[0], best[1]) >= (old[0], old[1]):
-            return
-        out.append(_delta(-1, old[2], old[3], old[4]))
-    best = tuple(_none(v) for v in best)
-    out.append(_delta(1, best[2], best[3], best[4]))
-    state.update(best)
-    yield pd.DataFrame(out, columns=["shop_id", "slot", "views", "trades", "unlabelled"])
-
-
-def delta_stream(events: DataFrame) -> DataFrame:
-    """Streaming frame of count deltas from a streaming frame of typed impression rows."""
-    rows = events.transform(lambda d: null_sentinels(d, cols=["shop_id", "is_trade", "line_no"])).select(
-        "instance_id", "log_file", "line_no", "shop_id", slot_of("context_timestamp").alias("slot"), "is_trade"
-    )
-    return rows.groupBy("instance_id").applyInPandasWithState(
-        first_delivery_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def start_counts(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, glob: str | None = None, files_per_batch: int | None = None):
-    """Start the stream over the Parquet files in `source_dir`; returns the running query."""
+    `source` is a folder, or a glob pattern that may match files and folders.
+    """
     reader = spark.readStream.schema(IMPRESSION_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    deltas = delta_stream(reader.parquet(source_dir))
-    return deltas.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append").start(sink_dir)
+    rows = delivery_stream(reader.parquet(source))
+    return rows.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append").start(sink_dir)
+
+
+def slot_counts(deliveries: DataFrame) -> DataFrame:
+    """(shop_id, slot, views, trades, unlabelled) with each impression counted once, by its
+    first delivery; impressions whose first delivery names no shop are left out."""
+    first = deliveries.groupBy("instance_id").agg(F.min(F.struct("log_file", "line_no", "shop_id", "slot", "is_trade")).alias("_first"))
+    rows = first.select("_first.*").where(F.col("shop_id").isNotNull())
+    return rows.groupBy("shop_id", "slot").agg(
+        F.count(F.lit(1)).alias("views"),
+        F.count_if(F.col("is_trade") == 1).alias("trades"),
+        F.count_if(F.col("is_trade").isNull()).alias("unlabelled"),
+    )
 
 
-def counts_from_deltas(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """(shop_id, slot, views, trades, unlabelled) from the committed deltas; shops that are
-    missing are left out."""
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(sink_dir)
-    agg = deltas.filter(F.col("shop_id").isNotNull()).groupBy("shop_id", "slot").agg(
-        F.sum("views").alias("views"), F.sum("trades").alias("trades"), F.sum("unlabelled").alias("unlabelled")
-    )
-    return agg.filter(F.col("views") > 0)
+def read_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Counts over every delivery the stream has committed to `sink_dir`."""
+    return slot_counts(spark.read.schema(DELIVERY_SCHEMA).parquet(sink_dir))

@@ -11,6 +11,8 @@ from convlens.plans.sql import reference_sql
 from convlens.schema import IMPRESSION_COLUMNS
 from convlens.sources import raw_lines, tables
 from convlens.sources.versioned import VersionedTable
+from convlens.streaming.slot_counts import delivery_stream, read_counts, slot_counts, start_counts
+from tests import rows as R
 from tests.oracle import assert_matches, duck
 
 HEADER = " ".join(IMPRESSION_COLUMNS)
@@ -99,24 +101,42 @@ def _deliver(df, source: str, name: str) -> None:
 
 
 def test_streaming_counts_survive_restart(spark, sf_small):
-    from convlens.streaming.slot_counts import counts_from_deltas, start_counts
-
     source = tempfile.mkdtemp(prefix="convlens-stream-src-")
     root = tempfile.mkdtemp(prefix="convlens-stream-")
     rows = tables.impressions(spark, sf_small)
     files = sorted(r[0] for r in rows.select("log_file").distinct().collect())
     cut = files[len(files) // 2]
     _deliver(rows.filter(F.col("log_file") < cut), source, "first")
-    first = start_counts(spark, source, f"{root}/deltas", f"{root}/ckpt", files_per_batch=1)
+    first = start_counts(spark, source, f"{root}/deliveries", f"{root}/ckpt", files_per_batch=1)
     first.processAllAvailable()
     first.stop()
     _deliver(rows.filter(F.col("log_file") >= cut), source, "second")
-    second = start_counts(spark, source, f"{root}/deltas", f"{root}/ckpt", files_per_batch=1)
+    second = start_counts(spark, source, f"{root}/deliveries", f"{root}/ckpt", files_per_batch=1)
     second.processAllAvailable()
     second.stop()
-    got = counts_from_deltas(spark, f"{root}/deltas").select("shop_id", "slot", "views", "trades", "unlabelled")
+    got = read_counts(spark, f"{root}/deliveries")
     assert_matches(got, sf_small, "streaming_slot_conversion_counts", ["shop_id", "slot"])
 
 
+def test_streaming_counts_read_a_file_or_a_folder(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="convlens-folder-")
+    tables.impressions(spark, sf_small).repartition(3).write.parquet(f"{folder}/ad_impressions.parquet")
+    for data_dir in (sf_small, folder):
+        assert_matches(delivery.streaming_slot_conversion_counts(spark, data_dir), sf_small, "streaming_slot_conversion_counts", ["shop_id", "slot"])
+
+
+def test_slot_counts_keep_long_ids_beside_missing_shops(spark):
+    shop = 9007199254740993123
+    deliveries = [
+        {"instance_id": 1, "log_file": "b", "shop_id": -1, "slot": 2},
+        {"instance_id": 1, "log_file": "a", "shop_id": shop, "slot": 2, "is_trade": 1},
+        {"instance_id": 2, "log_file": "a", "shop_id": -1, "slot": 2},
+        {"instance_id": 2, "log_file": "b", "shop_id": shop, "slot": 2},
+        {"instance_id": 3, "log_file": "b", "shop_id": shop, "slot": 2, "is_trade": None},
+    ]
+    got = slot_counts(delivery_stream(R.impressions(spark, deliveries))).collect()
+    assert [tuple(r) for r in got] == [(shop, 2, 2, 1, 1)]
+
+
 def test_reference_sql_lists_rejects(sf_small):
     assert len(duck(sf_small, reference_sql("log_line_rejects")).columns) == 5
