@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,11 @@ from convlens.operators import encoding as EN
 from convlens.operators.history import trailing_window
 from convlens.plans.context import clean_impressions, clean_requests, clean_union
 from convlens.schema import IMPRESSION_COLUMNS, LEVEL_OFFSETS, TRAIN_START, VAL_END, VAL_START
+from convlens.session import work_dir
 from convlens.sources import tables
 
+log = logging.getLogger(__name__)
+
 CLEAN_IMPRESSION_COLUMNS = ["log_file", "line_no", *IMPRESSION_COLUMNS, "slot"]
 CLEAN_REQUEST_COLUMNS = [
     "instance_id",
@@ -45,15 +50,30 @@ def raw_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.impressions(spark, data_dir).unionByName(tables.requests(spark, data_dir), allowMissingColumns=True)
 
 
-def clean_impression_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned labelled log: -1 read as null, the first delivery of each impression, and
-    its half-day slot."""
-    return clean_impressions(spark, data_dir).select(*CLEAN_IMPRESSION_COLUMNS)
+def publish_clean_log(delivered: DataFrame, path: str) -> DataFrame:
+    """Write the clean rows of a delivered log to `path`, partitioned by slot, and return that
+    table. Logs how many repeats were dropped."""
+    clean = CL.clean_log(delivered)
+    # Few files per slot, while a busy slot is still split over several tasks.
+    clean.hint("rebalance", F.col("slot")).write.partitionBy("slot").parquet(path)
+    table = delivered.sparkSession.read.schema(clean.schema).parquet(path)
+    rows, kept = delivered.count(), table.count()
+    log.info("%s: %s delivered rows, %s kept, %s repeats dropped", path, rows, kept, rows - kept)
+    return table
+
+
+def clean_impression_log(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The cleaned labelled log as a table: -1 read as null, the first delivery of each
+    impression, and its half-day slot."""
+    table = publish_clean_log(tables.impressions(spark, data_dir), path or work_dir(spark, "clean_impression_log"))
+    return table.select(*CLEAN_IMPRESSION_COLUMNS)
 
 
-def clean_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned requests to score, one row per request (main columns)."""
-    return clean_requests(spark, data_dir).select(*CLEAN_REQUEST_COLUMNS)
+def clean_request_log(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The cleaned requests to score, one row per request. The written table holds every
+    column, the result the main ones."""
+    table = publish_clean_log(tables.requests(spark, data_dir), path or work_dir(spark, "clean_request_log"))
+    return table.select(*CLEAN_REQUEST_COLUMNS)
 
 
 def rebase_level_codes(spark: SparkSession, data_dir: str) -> DataFrame:

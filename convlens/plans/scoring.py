@@ -3,6 +3,8 @@ losses, blends, ensembles, diagnostics and drill-downs."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,12 @@ from convlens.operators.ordering import global_ordinal
 from convlens.operators.cleaning import split_by_time
 from convlens.plans.context import clean_impressions, clean_requests
 from convlens.schema import TRAIN_START, VAL_END, VAL_START
+from convlens.session import work_dir
 from convlens.sources import tables
+from convlens.sources.outputs import mean_score, publish_predictions, write_report, written
+from convlens.sources.versioned import VersionedTable
+
+log = logging.getLogger(__name__)
 
 SINGLE_MODELS = ["gbt_categorical", "gbt_numeric", "logistic"]
 # Blend of the two tree models: a is weighted w, b is weighted 1 - w.
@@ -49,9 +56,19 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("instance_id", "is_trade", "context_timestamp", split_by_time("context_timestamp", time_split()).alias("split"))
 
 
-def latest_prediction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest run's score per impression, model and fold."""
-    return latest(spark, data_dir).select("instance_id", "model", "fold", "predicted_score", "run_at")
+def merge_latest_scores(spark: SparkSession, root: str, new_scores: DataFrame) -> DataFrame:
+    """Merge new scores into the latest-scores table under `root` and return it: per
+    impression, model and fold the latest run wins. The version before stays as a backup."""
+    table = VersionedTable(spark, root)
+    current = table.read()
+    rows = new_scores if current is None else current.unionByName(new_scores)
+    return spark.read.parquet(table.commit(EV.latest_scores(rows)))
+
+
+def latest_prediction_scores(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The latest run's score per impression, model and fold, merged into the table under `root`."""
+    new = tables.prediction_scores(spark, data_dir).select("instance_id", "model", "fold", "predicted_score", "run_at")
+    return merge_latest_scores(spark, root or work_dir(spark, "latest_scores"), new)
 
 
 def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,30 +89,31 @@ def _known_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return imp.unionByName(req)
 
 
-def align_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels and the latest scores of the three single models side by side."""
+def align_scores(spark: SparkSession, data_dir: str, unmatched_path: str | None = None) -> DataFrame:
+    """Labels and the latest scores of the three single models side by side. Scored ids that
+    match no impression or request are written to `unmatched_path`."""
     rows = latest(spark, data_dir)
     scored = rows.select("instance_id").distinct()
-    wide = EV.pivot_models(rows, SINGLE_MODELS)
     known = _known_ids(spark, data_dir)
+    path = unmatched_path or work_dir(spark, "unmatched_scores")
+    log.info("%s scored ids match no impression or request; see %s", written(scored.join(known, "instance_id", "left_anti"), path).count(), path)
+    wide = EV.pivot_models(rows, SINGLE_MODELS)
     return scored.join(known, "instance_id").join(wide, "instance_id", "left").select("instance_id", "is_trade", *SINGLE_MODELS)
 
 
-def unmatched_score_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored ids that match no impression or request, for the alignment report."""
-    scored = tables.prediction_scores(spark, data_dir).select("instance_id").distinct()
-    return scored.join(_known_ids(spark, data_dir), "instance_id", "left_anti")
-
-
-def worst_predictions(spark: SparkSession, data_dir: str, model: str = "gbt_categorical") -> DataFrame:
-    """Validation impressions ordered by how far the model's latest score misses the outcome."""
+def worst_predictions(spark: SparkSession, data_dir: str, model: str = "gbt_categorical", path: str | None = None) -> DataFrame:
+    """Validation impressions ordered by how far the model's latest score misses the outcome,
+    also written to `path` as a CSV report in that order."""
     scores = latest(spark, data_dir).filter((F.col("model") == model) & F.col("fold").isNull() & F.col("predicted_score").isNotNull())
     val = labels(spark, data_dir).filter(F.col("split") == "val")
     rows = val.join(scores.select("instance_id", "predicted_score"), "instance_id").select(
         "instance_id", "is_trade", "predicted_score", F.abs(F.col("is_trade") - F.col("predicted_score")).alias("diff")
     )
     ranked = global_ordinal(rows, [F.col("diff").desc(), F.col("instance_id").asc()])
-    return ranked.select("ordinal", "instance_id", "is_trade", "predicted_score", "diff")
+    report = ranked.select("ordinal", "instance_id", "is_trade", "predicted_score", "diff")
+    path = path or work_dir(spark, "worst_predictions")
+    write_report(report, path, ["ordinal"])
+    return spark.read.schema(report.schema).option("header", True).csv(path)
 
 
 def blend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,15 +139,15 @@ def _request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.join(wide, "instance_id", "left")
 
 
-def weighted_blend(spark: SparkSession, data_dir: str, w: float = FIXED_WEIGHT) -> DataFrame:
-    """Blended score w * gbt_numeric + (1 - w) * gbt_categorical of every request having both."""
-    rows = _request_scores(spark, data_dir).filter(F.col(BLEND_A).isNotNull() & F.col(BLEND_B).isNotNull())
-    return rows.select("instance_id", EV.blend(F.col(BLEND_A), F.col(BLEND_B), w).alias("predicted_score"))
-
-
-def requests_without_blend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests that lack a score of either tree model, left out of the blend."""
-    return _request_scores(spark, data_dir).filter(F.col(BLEND_A).isNull() | F.col(BLEND_B).isNull()).select("instance_id")
+def weighted_blend(spark: SparkSession, data_dir: str, w: float = FIXED_WEIGHT, root: str | None = None) -> DataFrame:
+    """Blended score w * gbt_numeric + (1 - w) * gbt_categorical of every request having both,
+    published under `root`. Logs the mean score and how many requests were left out."""
+    rows = _request_scores(spark, data_dir).select("instance_id", EV.blend(F.col(BLEND_A), F.col(BLEND_B), w).alias("predicted_score"))
+    path = publish_predictions(rows.where(F.col("predicted_score").isNotNull()), root or work_dir(spark, "weighted_blend"))
+    out = spark.read.parquet(path)
+    requests = tables.requests(spark, data_dir).agg(F.count_distinct("instance_id")).first()[0]
+    log.info("%s: mean score %s, %s requests left out", path, mean_score(out), requests - out.count())
+    return out
 
 
 def average_ensemble(spark: SparkSession, data_dir: str, model: str = KFOLD_MODEL, folds: int = KFOLDS) -> DataFrame:

@@ -18,6 +18,12 @@ def read_delimited_log(spark: SparkSession, path: str, labelled: bool, sep: str
     return spark.read.schema(schema_of(cols)).option("header", True).option("sep", sep).option("mode", "PERMISSIVE").csv(path)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as a new Parquet table and return that table."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_features(df: DataFrame, path: str, split_col: str = "split", fmt: str = "parquet") -> None:
     """Write the feature table partitioned by split (train, val, test)."""
     df.write.mode("errorifexists").partitionBy(split_col).format(fmt).option("header", True).save(path)
@@ -47,10 +53,5 @@ def write_report(df: DataFrame, path: str, order_by: list[str | Column], header:
     df.orderBy(*order_by).write.mode("errorifexists").option("header", header).option("sep", sep).csv(path)
 
 
-def count_summary(**counts: int) -> dict[str, int]:
-    """Named counts of a run, for logging."""
-    return {k: int(v) for k, v in counts.items()}
-
-
 def mean_score(df: DataFrame, score: str = "predicted_score") -> float | None:
     return df.agg(F.avg(score)).first()[0]

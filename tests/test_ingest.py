@@ -6,11 +6,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from convlens.plans import delivery
+from convlens.plans import delivery, ingest, preparation
 from convlens.plans.sql import reference_sql
 from convlens.schema import IMPRESSION_COLUMNS
 from convlens.sources import raw_lines, tables
-from convlens.sources.versioned import VersionedTable
+from convlens.sources.versioned import PartTable
 from convlens.streaming.slot_counts import delivery_stream, read_counts, slot_counts, start_counts
 from tests import rows as R
 from tests.oracle import assert_matches, duck
@@ -69,26 +69,44 @@ def test_restartable_ingest_any_order_and_replay(spark, sf_small):
     root = tempfile.mkdtemp(prefix="convlens-ingest-")
     deliveries = tables.impressions(spark, sf_small)
     files = sorted(r[0] for r in deliveries.select("log_file").distinct().collect())
-    half = len(files) // 2
-    # Later files first, then a stop; the restart offers everything again.
-    delivery.ingest_deliveries(spark, root, deliveries, files[half:])
-    delivery.ingest_deliveries(spark, root, deliveries, files[: half // 2])
-    table = VersionedTable(spark, root)
-    before = table.head()[0]
-    delivery.ingest_deliveries(spark, root, deliveries, files[half:])
-    assert table.head()[0] == before
-    delivery.ingest_deliveries(spark, root, deliveries, files)
-    out = table.read().select(*delivery.CLEAN_IMPRESSION_COLUMNS)
+    late = deliveries.filter(F.col("log_file") >= files[len(files) // 2])
+    # Later files first, then the same ones again, then everything.
+    assert delivery.ingest_deliveries(spark, root, late)
+    assert delivery.ingest_deliveries(spark, root, late) is None
+    part = delivery.ingest_deliveries(spark, root, deliveries)
+    assert spark.read.parquet(f"{part}/rows").count() == deliveries.count() - late.count()
+    out = delivery.ingested_log(spark, root).select(*preparation.CLEAN_IMPRESSION_COLUMNS)
     assert_matches(out, sf_small, "restartable_log_ingest", ["instance_id"])
 
 
-def test_merge_keeps_first_delivery_arriving_late(spark, sf_small):
-    deliveries = tables.impressions(spark, sf_small)
-    files = sorted(r[0] for r in deliveries.select("log_file").distinct().collect())
-    late_first = delivery.merge_deliveries(delivery.merge_deliveries(None, deliveries.filter(F.col("log_file") == files[-1])), deliveries)
-    once = delivery.merge_deliveries(None, deliveries)
-    cols = delivery.CLEAN_IMPRESSION_COLUMNS
-    assert sorted(map(tuple, late_first.select(*cols).collect()), key=str) == sorted(map(tuple, once.select(*cols).collect()), key=str)
+def test_two_jobs_committing_at_once_lose_nothing(spark):
+    root = tempfile.mkdtemp(prefix="convlens-ingest-")
+    a, b = (R.impressions(spark, [{"instance_id": i, "log_file": f}]) for i, f in ((1, "a"), (2, "b")))
+    first, second = PartTable(spark, root), PartTable(spark, root)
+    # The second job looked before the first committed, so both start from an empty table.
+    second.files = lambda: None
+    first.append(a)
+    second.append(b)
+    second.append(a)
+    assert sorted(r["instance_id"] for r in delivery.ingested_log(spark, root).collect()) == [1, 2]
+
+
+def test_raw_ingest_writes_rows_and_quarantine(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="convlens-raw-")
+    out = ingest.ingest_raw_log_lines(spark, sf_small, root)
+    rejects = ingest.log_line_rejects(spark, sf_small)
+    assert spark.read.parquet(f"{root}/typed").count() == out.count() > 0
+    assert sorted(spark.read.parquet(f"{root}/rejects").collect(), key=str) == sorted(rejects.collect(), key=str)
+
+
+def test_clean_log_is_partitioned_by_slot(spark, odd_dir):
+    path = os.path.join(tempfile.mkdtemp(prefix="convlens-clean-"), "log")
+    out = preparation.clean_impression_log(spark, odd_dir, path)
+    slots = {r["slot"] for r in out.select("slot").distinct().collect()}
+    assert len([d for d in os.listdir(path) if d.startswith("slot=")]) == len(slots)
+    requests = os.path.join(tempfile.mkdtemp(prefix="convlens-clean-"), "log")
+    preparation.clean_request_log(spark, odd_dir, requests)
+    assert set(tables.requests(spark, odd_dir).columns) | {"slot"} == set(spark.read.parquet(requests).columns)
 
 
 def _deliver(df, source: str, name: str) -> None:

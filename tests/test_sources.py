@@ -6,8 +6,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from convlens.schema import IMPRESSION_COLUMNS
+from convlens.plans import scoring
+from convlens.schema import IMPRESSION_COLUMNS, VAL_START
 from convlens.sources import outputs
+from convlens.sources.versioned import VersionedTable
 from tests import rows as R
 
 
@@ -74,3 +76,43 @@ def test_report_is_written_in_order(spark):
         lines += body[1:]
     got = [(int(a), float(b)) for a, b in (ln.split(",") for ln in lines)]
     assert got == sorted(got, key=lambda r: (-r[1], r[0])) and len(got) == 40
+
+
+def _score_tables(spark) -> str:
+    """Made-up scores and requests: request 1 has both tree scores, request 2 one; id 9 is unknown."""
+    data_dir = _scratch()
+    scores = [(1, "gbt_numeric", 0.5), (1, "gbt_categorical", 0.25), (2, "gbt_numeric", 0.5), (9, "gbt_numeric", 0.5), (5, "gbt_categorical", 0.25), (6, "gbt_categorical", 0.5)]
+    df = spark.createDataFrame(scores, "instance_id long, model string, predicted_score double")
+    df = df.select("instance_id", "model", F.lit(None).cast("int").alias("fold"), "predicted_score", F.lit("2025-09-25").cast("timestamp").alias("run_at"))
+    df.write.parquet(f"{data_dir}/prediction_scores.parquet")
+    R.impressions(spark, [{"instance_id": 1}, {"instance_id": 2}]).drop("is_trade").write.parquet(f"{data_dir}/ad_requests.parquet")
+    validation = [{"instance_id": i, "context_timestamp": VAL_START, "is_trade": 1} for i in (5, 6)]
+    R.impressions(spark, validation).write.parquet(f"{data_dir}/ad_impressions.parquet")
+    return data_dir
+
+
+def test_score_jobs_write_their_outputs(spark):
+    data_dir, root = _score_tables(spark), _scratch()
+    blend = scoring.weighted_blend(spark, data_dir, root=f"{root}/blend")
+    assert [tuple(r) for r in blend.collect()] == [(1, 0.4)]
+    assert _sorted(outputs.latest_predictions(spark, f"{root}/blend"), blend.columns) == [(1, 0.4)]
+
+    aligned = scoring.align_scores(spark, data_dir, f"{root}/unmatched")
+    assert sorted(r["instance_id"] for r in aligned.collect()) == [1, 2, 5, 6]
+    assert [r["instance_id"] for r in spark.read.parquet(f"{root}/unmatched").collect()] == [9]
+
+    worst = scoring.worst_predictions(spark, data_dir, path=f"{root}/worst")
+    assert _sorted(worst, worst.columns) == [(1, 5, 1, 0.25, 0.75), (2, 6, 1, 0.5, 0.5)]
+    assert spark.read.text(f"{root}/worst").first()[0] == "ordinal,instance_id,is_trade,predicted_score,diff"
+
+
+def test_new_scores_merge_into_the_latest(spark):
+    root = _scratch()
+    def run(day, score):
+        return spark.sql(f"select 1L instance_id, 'm' model, cast(null as int) fold, {score}D predicted_score, timestamp'2025-09-{day}' run_at")
+
+    scoring.merge_latest_scores(spark, root, run(25, 0.5))
+    backup = VersionedTable(spark, root).head()[1]
+    merged = scoring.merge_latest_scores(spark, root, run(24, 0.1).union(run(26, 0.7)))
+    assert [r["predicted_score"] for r in merged.collect()] == [0.7]
+    assert [r["predicted_score"] for r in spark.read.parquet(backup).collect()] == [0.5]
