@@ -19,8 +19,10 @@ from convlens.operators import cleaning as CL
 from convlens.operators import encoding as EN
 from convlens.operators import learners as L
 from convlens.plans.context import clean_impressions, clean_requests, with_derived_keys
-from convlens.plans.preparation import fold_of, rolling_split
+from convlens.plans.preparation import fold_of, raw_union, rolling_split
+from convlens.schema import TRAIN_START, VAL_END, VAL_START
 from convlens.session import work_dir
+from convlens.sources.outputs import publish_predictions, write_report, written
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +56,8 @@ GBT_CATEGORICAL = L.BoostingPreset(learning_rate=0.017, max_rounds=40, patience=
 GBT_NUMERIC = L.BoostingPreset(learning_rate=0.02, max_rounds=40, patience=200, row_sample=0.5, column_sample="0.7")
 GBT_ONE_HOT = L.BoostingPreset(learning_rate=0.01, max_rounds=40, patience=50)
 GBT_KFOLD = L.BoostingPreset(learning_rate=0.02, max_rounds=20, patience=20, row_sample=0.7, column_sample="0.5")
-MAX_LEVELS = 48
+# One-hot values in fewer training rows than this share count as rare in the tree model.
+RARE_SHARE = 0.01
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,19 +96,19 @@ def _report(name: str, model: PipelineModel, train: DataFrame, val: DataFrame, r
     return report
 
 
-# Logistic regression on standardised numeric attributes. A missing value takes the training
-# mean of its column, so it standardises to 0. Filling with 0 instead would put a missing shop
-# score (scores lie near 1) many deviations below the mean, where the linear model's largest
-# weight turns it into a near-certain prediction.
+# Logistic regression on standardised numeric attributes. Missing values are 0 before
+# standardising, which puts a missing shop score (scores lie near 1) many deviations below the
+# mean; the missing flags let the model take that back.
 
 
 def train_logistic_dense(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, L.FitReport, DataFrame]:
     rows = _persisted(model_inputs(spark, data_dir))
     train, val, test = _splits(rows)
-    fill = EN.fit_means(train, NUMERIC_FEATURES)
-    params = EN.fit_standardizer(train, NUMERIC_FEATURES, fill)
-    stages = [L.standardizer_stage(params, fill=fill), L.assembler([f"z_{c}" for c in NUMERIC_FEATURES])]
-    model = L.fit_logistic(train, stages)
+    flags = L.missing_flags_stage(NUMERIC_FEATURES)
+    # A flag that never changes in training standardises to 0 and so has no effect.
+    inputs = NUMERIC_FEATURES + [f"{c}_missing" for c in NUMERIC_FEATURES]
+    params = EN.fit_standardizer(flags.transform(train), inputs)
+    model = L.fit_logistic(train, [flags, L.standardizer_stage(params), L.assembler([f"z_{c}" for c in inputs])])
     return model, _report("logistic_dense", model, train, val), test
 
 
@@ -119,25 +122,18 @@ def logistic_dense(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tree_inputs(train: DataFrame, rows: DataFrame, categorical: bool) -> tuple[DataFrame, list[str], list]:
-    """Rows with missing numbers filled for trees and, for the categorical preset, a level
-    per categorical key; returns the frame, the feature names and the assembly stages."""
+    """Rows with missing numbers filled for trees and, for the categorical preset, conversion
+    rates for categories; returns the frame, the feature names and the assembly stages."""
+    names = list(NUMERIC_FEATURES)
     if categorical:
-        levels = L.fit_levels(train, CATEGORICAL_FEATURES, MAX_LEVELS)
-        rows = L.apply_levels(rows, levels, MAX_LEVELS)
-        numeric = [c for c in NUMERIC_FEATURES if c not in CATEGORICAL_FEATURES]
-        rows = L.fill_for_trees(rows, numeric)
-        rows = rows.select("*", *[L.nominal(f"{c}_level", MAX_LEVELS, f"{c}_cat") for c in CATEGORICAL_FEATURES])
-        names = numeric + [f"{c}_cat" for c in CATEGORICAL_FEATURES]
-    else:
-        rows = L.fill_for_trees(rows, NUMERIC_FEATURES)
-        names = list(NUMERIC_FEATURES)
-    return rows, names, [L.assembler(names)]
+        rows = L.with_conversion_rates(rows, train, CATEGORICAL_FEATURES)
+        names = list(dict.fromkeys(NUMERIC_FEATURES + CATEGORICAL_FEATURES))
+    return L.fill_for_trees(rows, names), names, [L.assembler(names)]
 
 
 def train_gbt(spark: SparkSession, data_dir: str, preset: L.BoostingPreset, categorical: bool) -> tuple[PipelineModel, L.FitReport, DataFrame, list[str]]:
-    raw = model_inputs(spark, data_dir)
-    train0 = raw.filter(F.col("split") == "train")
-    rows, names, stages = _tree_inputs(train0, raw, categorical)
+    raw = _persisted(model_inputs(spark, data_dir))
+    rows, names, stages = _tree_inputs(raw.filter(F.col("split") == "train"), raw, categorical)
     rows = _persisted(rows)
     train, val, test = _splits(rows)
     model, report = L.fit_boosted(train, val, stages, preset)
@@ -151,12 +147,11 @@ def _save(model: PipelineModel, spark: SparkSession, name: str, path: str | None
 
 
 def gbt_categorical(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Boosted trees (depth 6, rate 0.017) with categorical user and category inputs; the
-    model is saved with its chosen round and its split counts are logged."""
+    """Boosted trees (depth 6, rate 0.017) with categorical user and category inputs. The model
+    is saved with its chosen round, its split counts as a CSV report beside it."""
     model, _, test, names = train_gbt(spark, data_dir, GBT_CATEGORICAL, categorical=True)
     path = _save(model, spark, "gbt_categorical", model_path)
-    top = L.split_counts(spark, model, path, names).limit(10).collect()
-    log.info("gbt_categorical split counts: %s", [(r["feature"], r["splits"]) for r in top])
+    write_report(L.split_counts(spark, model, path, names), f"{path}-split-counts", [F.desc("splits"), "feature"])
     return _scores(model, test)
 
 
@@ -206,52 +201,49 @@ def one_hot_rows(rows: DataFrame, drop_lists: bool = False) -> DataFrame:
     if drop_lists:
         skip |= {"item_category_list", "item_property_list", "context_id"}
     cols = [c for c in rows.columns if c not in skip]
-    return rows.select("instance_id", "split", "is_trade", EN.attribute_tokens(cols))
+    return rows.select(F.monotonically_increasing_id().alias("row_id"), "instance_id", "split", "is_trade", EN.attribute_tokens(cols))
 
 
 def _one_hot_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rolling_split(clean_impressions(spark, data_dir), clean_requests(spark, data_dir))
-    return _persisted(one_hot_rows(rows))
-
+    return written(one_hot_rows(rows), work_dir(spark, "one_hot_rows"))
 
-def train_logistic_one_hot(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> tuple[PipelineModel, L.FitReport, DataFrame]:
-    rows = rows if rows is not None else _one_hot_inputs(spark, data_dir)
-    train, val, test = _splits(rows)
-    from pyspark.ml.feature import CountVectorizer
 
-    vec = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=1.0, vocabSize=1 << 18)
-    model = L.fit_logistic(train, [vec])
-    return model, _report("logistic_one_hot", model, train, val), test
+def train_logistic_one_hot(rows: DataFrame) -> tuple[PipelineModel, L.FitReport, DataFrame]:
+    """The fitted model, its report and the encoded rows. The model holds one weight per value
+    seen in training."""
+    encoded = EN.one_hot_vectors(rows, EN.one_hot_positions(rows.filter(F.col("split") == "train")))
+    train, val, _ = _splits(encoded)
+    model = L.fit_logistic(train, [])
+    return model, _report("logistic_one_hot", model, train, val), encoded
 
 
 def logistic_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression on one-hot attributes; values unseen in training encode to nothing."""
-    model, _, test = train_logistic_one_hot(spark, data_dir)
-    return _scores(model, test)
+    model, _, rows = train_logistic_one_hot(_one_hot_inputs(spark, data_dir))
+    return _scores(model, _splits(rows)[2])
 
 
-def train_gbt_one_hot(spark: SparkSession, data_dir: str, rows: DataFrame | None = None, min_rows: int = 20, max_values: int = 400) -> tuple[PipelineModel, L.FitReport, DataFrame]:
-    rows = rows if rows is not None else _one_hot_inputs(spark, data_dir)
-    train, val, test = _splits(rows)
-    from pyspark.ml.feature import CountVectorizer
-
-    vec = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=float(min_rows), vocabSize=max_values)
-    model, report = L.fit_boosted(train, val, [vec], GBT_ONE_HOT)
-    return model, _report("gbt_one_hot", model, train, val, report), test
+def train_gbt_one_hot(rows: DataFrame) -> tuple[PipelineModel, L.FitReport, DataFrame]:
+    """The fitted model, its report and the encoded rows."""
+    positions = EN.one_hot_positions(rows.filter(F.col("split") == "train"), RARE_SHARE)
+    encoded = EN.one_hot_vectors(rows, positions, pool_rare=True)
+    train, val, _ = _splits(encoded)
+    model, report = L.fit_boosted(train, val, [], GBT_ONE_HOT)
+    return model, _report("gbt_one_hot", model, train, val, report), encoded
 
 
 def gbt_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted trees on one-hot attributes, rare values pooled, rounds chosen with patience 50."""
-    model, _, test = train_gbt_one_hot(spark, data_dir)
-    return _scores(model, test)
+    """Boosted trees on one-hot attributes, the rare values of each attribute pooled."""
+    model, _, rows = train_gbt_one_hot(_one_hot_inputs(spark, data_dir))
+    return _scores(model, _splits(rows)[2])
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """(instance_id, split, features): every remaining attribute, ids and scores included,
     one-hot encoded into one sparse vector per clean row."""
     rows = _one_hot_inputs(spark, data_dir)
-    model = EN.fit_one_hot(rows)
-    return model.transform(rows).select("instance_id", "split", "features")
+    return EN.one_hot_vectors(rows, EN.one_hot_positions(rows)).select("instance_id", "split", "features")
 
 
 # Cross-validated boosted trees.
@@ -262,55 +254,58 @@ def kfold_train(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 0, m
     the fold models' probabilities. Logs held-out and validation loss per fold and on average."""
     raw = model_inputs(spark, data_dir)
     rows, _, stages = _tree_inputs(raw.filter(F.col("split") == "train"), raw, categorical=False)
-    rows = _persisted(rows.withColumn("fold", F.when(F.col("split") == "train", fold_of("instance_id", k, seed))))
+    rows = stages[0].transform(rows).withColumn("fold", F.when(F.col("split") == "train", fold_of("instance_id", k, seed)))
+    rows = _persisted(rows.select("instance_id", "split", "is_trade", "fold", "features"))
     train, val, test = _splits(rows)
     root = model_root or work_dir(spark, "models/kfold")
-    scored = test.select("instance_id")
+    scored = test.select("instance_id", "features")
     fold_losses = []
     for f in range(k):
-        model, _ = L.fit_boosted(train.filter(F.col("fold") != f), None, stages, GBT_KFOLD)
+        model, _ = L.fit_boosted(train.filter(F.col("fold") != f), None, [], GBT_KFOLD)
         model.write().save(f"{root}/fold={f}")
         held = L.split_losses(L.probability(model, train.filter(F.col("fold") == f)))
         on_val = L.split_losses(L.probability(model, val))
         fold_losses.append((held.get("train"), on_val.get("val")))
-        scored = scored.join(L.probability(model, test).select("instance_id", F.col("predicted_score").alias(f"_p{f}")), "instance_id")
-    held_mean = sum(h for h, _ in fold_losses if h is not None) / k
-    log.info("kfold: per fold (held-out, validation) %s; mean held-out %s", fold_losses, held_mean)
+        scored = L.probability(model, scored, f"_p{f}").select(*scored.columns, f"_p{f}")
+    held_mean, val_mean = (sum(x for x in losses if x is not None) / k for losses in zip(*fold_losses))
+    log.info("kfold: per fold (held-out, validation) %s; means %s, %s", fold_losses, held_mean, val_mean)
     mean = sum(F.col(f"_p{f}") for f in range(k)) / F.lit(float(k))
     return scored.select("instance_id", mean.alias("predicted_score"))
 
 
-def batch_score(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def batch_score(spark: SparkSession, data_dir: str, model_path: str | None = None, root: str | None = None) -> DataFrame:
     """Train the logistic model, save it, reload it and score every request with the copy,
-    checking that the reloaded model gives the same scores."""
+    checking that the reloaded model gives the same scores. The scores are published under
+    `root` with a run stamp."""
     model, _, test = train_logistic_dense(spark, data_dir)
-    path = _save(model, spark, "batch_score", model_path)
-    loaded = PipelineModel.load(path)
-    a = _scores(model, test).withColumnRenamed("predicted_score", "_a")
-    b = _scores(loaded, test)
-    diff = a.join(b, "instance_id").agg(F.max(F.abs(F.col("_a") - F.col("predicted_score")))).first()[0]
+    loaded = PipelineModel.load(_save(model, spark, "batch_score", model_path))
+    scores = spark.read.parquet(publish_predictions(_scores(loaded, test), root or work_dir(spark, "batch_score")))
+    before = _scores(model, test).withColumnRenamed("predicted_score", "_before")
+    diff = scores.join(before, "instance_id").agg(F.max(F.abs(F.col("_before") - F.col("predicted_score")))).first()[0]
     if diff is not None and diff > 1e-12:
         raise RuntimeError(f"reloaded model scores differ by {diff}")
-    return b
+    return scores
 
 
+def train_one_hot_baseline(spark: SparkSession, data_dir: str) -> tuple[dict[str, float], DataFrame]:
+    """Log loss per split of the averaged models, and every row with its averaged score."""
+    bounds = {"train": (TRAIN_START, VAL_START), "val": (VAL_START, VAL_END)}
+    split = F.when(F.col("is_trade").isNull(), F.lit("test")).otherwise(CL.split_by_time("context_timestamp", bounds))
+    raw = raw_union(spark, data_dir).withColumn("split", split).filter(F.col("split").isNotNull())
+    rows = written(one_hot_rows(raw, drop_lists=True), work_dir(spark, "one_hot_rows"))
+    linear, _, linear_rows = train_logistic_one_hot(rows)
+    trees, _, tree_rows = train_gbt_one_hot(rows)
+    other = L.probability(trees, tree_rows).select("row_id", F.col("predicted_score").alias("_trees"))
+    both = L.probability(linear, linear_rows).join(other, "row_id")
+    scored = both.select("instance_id", "split", "is_trade", ((F.col("predicted_score") + F.col("_trees")) / 2).alias("predicted_score"))
+    losses = L.split_losses(scored)
+    log.info("one_hot_baseline mean of both models: train %s, validation %s", losses.get("train"), losses.get("val"))
+    return losses, scored
+
 
 def one_hot_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline on the logs as delivered (no cleaning, no dedup): one-hot attributes, a
     logistic and a tree model on a time split; each request row gets the mean of both
     probabilities. Logs each model's and the mean's train and validation loss."""
-    from convlens.plans.preparation import raw_union
-    from convlens.schema import TRAIN_START, VAL_END, VAL_START
-
-    raw = raw_union(spark, data_dir)
-    bounds = {"train": (TRAIN_START, VAL_START), "val": (VAL_START, VAL_END)}
-    split = F.when(F.col("is_trade").isNull(), F.lit("test")).otherwise(CL.split_by_time("context_timestamp", bounds))
-    rows = _persisted(one_hot_rows(raw.withColumn("split", split).filter(F.col("split").isNotNull()), drop_lists=True))
-    lr_model, _, _ = train_logistic_one_hot(spark, data_dir, rows)
-    gbt_model, _, _ = train_gbt_one_hot(spark, data_dir, rows)
-    model_columns = ["features", "rawPrediction", "probability", "prediction"]
-    with_lr = L.probability(lr_model, rows).withColumnRenamed("predicted_score", "_lr").drop(*model_columns)
-    scored = L.probability(gbt_model, with_lr).withColumn("predicted_score", (F.col("_lr") + F.col("predicted_score")) / F.lit(2.0))
-    losses = L.split_losses(scored)
-    log.info("one_hot_baseline mean of both models: train %s, validation %s", losses.get("train"), losses.get("val"))
+    _, scored = train_one_hot_baseline(spark, data_dir)
     return scored.filter(F.col("split") == "test").select("instance_id", "predicted_score")

@@ -20,10 +20,10 @@ def _base_rate(spark, data_dir):
     "train",
     [
         lambda s, d: MD.train_logistic_dense(s, d)[1],
-        lambda s, d: MD.train_logistic_one_hot(s, d)[1],
+        lambda s, d: MD.train_logistic_one_hot(MD._one_hot_inputs(s, d))[1],
         lambda s, d: MD.train_gbt(s, d, MD.GBT_NUMERIC, categorical=False)[1],
         lambda s, d: MD.train_gbt(s, d, MD.GBT_CATEGORICAL, categorical=True)[1],
-        lambda s, d: MD.train_gbt_one_hot(s, d)[1],
+        lambda s, d: MD.train_gbt_one_hot(MD._one_hot_inputs(s, d))[1],
     ],
     ids=["logistic_dense", "logistic_one_hot", "gbt_numeric", "gbt_categorical", "gbt_one_hot"],
 )
@@ -35,7 +35,7 @@ def test_models_beat_the_base_rate_on_validation(spark, sf_large, train):
     assert report.val_loss < _base_rate(spark, sf_large)
 
 
-@pytest.mark.parametrize("name", ["logistic_dense", "logistic_one_hot", "gbt_categorical", "gbt_numeric", "gbt_one_hot", "one_hot_baseline"])
+@pytest.mark.parametrize("name", ["logistic_dense", "logistic_one_hot", "gbt_categorical", "gbt_numeric", "gbt_one_hot"])
 def test_every_request_gets_one_probability(spark, sf_small, name):
     scores = getattr(MD, name)(spark, sf_small)
     requests = tables.requests(spark, sf_small).select("instance_id").distinct()
@@ -45,6 +45,20 @@ def test_every_request_gets_one_probability(spark, sf_small, name):
     assert bad.count() == 0
 
 
+def test_baseline_scores_every_delivered_request_row(spark, odd_dir):
+    # These tables hold repeated requests.
+    scores = MD.one_hot_baseline(spark, odd_dir)
+    assert scores.count() == tables.requests(spark, odd_dir).count()
+    assert scores.filter(F.col("predicted_score").between(0, 1)).count() == scores.count()
+
+
+def test_split_counts_are_written_beside_the_model(spark, sf_small, tmp_path):
+    MD.gbt_categorical(spark, sf_small, f"{tmp_path}/model")
+    counts = spark.read.option("header", True).csv(f"{tmp_path}/model-split-counts")
+    assert counts.columns == ["feature", "splits"]
+    assert {r["feature"] for r in counts.collect()} == set(MD.NUMERIC_FEATURES + MD.CATEGORICAL_FEATURES)
+
+
 def test_early_stopping_keeps_the_best_rounds(spark, sf_small):
     rows = MD.early_stopping(spark, sf_small).orderBy("round").collect()
     assert [r["round"] for r in rows] == list(range(1, len(rows) + 1))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from convlens.operators import encoding as EN
 from convlens.operators import evaluation as EV
 from convlens.operators import learners as L
 from convlens.plans import feature_table as FTB
@@ -13,7 +14,7 @@ from convlens.plans import features as FT
 from convlens.plans import models as MD
 from convlens.plans import scoring
 from convlens.plans.context import load_inputs
-from convlens.sources import tables
+from convlens.sources import outputs, tables
 
 
 @pytest.fixture(scope="module")
@@ -49,8 +50,9 @@ def test_best_round_patience():
     assert L.best_round([5, 4, 3, 3.5, 3.6, 3.7, 2.0], patience=10) == 7
 
 
-def test_batch_score_round_trip(spark, sf_small):
-    scores = MD.batch_score(spark, sf_small).toPandas()
+def test_batch_score_round_trip(spark, sf_small, tmp_path):
+    scores = MD.batch_score(spark, sf_small, root=str(tmp_path)).toPandas()
+    assert outputs.latest_predictions(spark, str(tmp_path)).count() == len(scores)
     requests = tables.requests(spark, sf_small).select("instance_id").distinct().count()
     assert len(scores) == requests == scores["instance_id"].nunique()
     assert scores["predicted_score"].notna().all() and scores["predicted_score"].between(0, 1).all()
@@ -94,3 +96,33 @@ def test_scores_are_probabilities(spark, sf_small):
     rows = scoring.latest_prediction_scores(spark, sf_small).filter(F.col("predicted_score").isNotNull())
     assert rows.filter((F.col("predicted_score") < 0) | (F.col("predicted_score") > 1)).count() == 0
     assert EV.latest_scores(rows).count() == rows.count()
+
+
+def test_every_category_and_value_reaches_the_models(spark):
+    # Made-up rows: 500 cities in training, each seen twice, and one city seen only later.
+    rows = spark.range(1000).select(F.col("id").alias("row_id"), (F.col("id") % 500).alias("city"), (F.col("id") % 500 < 250).cast("int").alias("is_trade"))
+    later = spark.createDataFrame([(1000, 999, None), (1001, None, None)], rows.schema)
+    rates = L.with_conversion_rates(rows.union(later), rows, ["city"], weight=2.0).collect()
+    assert {r["row_id"]: r["city"] for r in rates} == {i: 0.75 if i % 500 < 250 else 0.25 for i in range(1000)} | {1000: 0.5, 1001: 0.5}
+
+    tokens = rows.union(later).select("row_id", EN.attribute_tokens(["city"]))
+    positions = EN.one_hot_positions(tokens.filter("row_id < 1000"))
+    vectors = {r["row_id"]: r["features"] for r in EN.one_hot_vectors(tokens, positions).collect()}
+    assert len({int(vectors[i].indices[0]) for i in range(1000)}) == 500 == vectors[0].size
+    assert len(vectors[1000].indices) == 0
+
+
+def test_rare_values_share_one_indicator_per_attribute(spark):
+    # Made-up rows: city 1 is common, the others are rare; every colour is common.
+    rows = spark.createDataFrame([(i, 1 if i < 8 else i, i % 2) for i in range(10)], "row_id long, city int, colour int")
+    tokens = rows.select("row_id", EN.attribute_tokens(["city", "colour"]))
+    vectors = {r["row_id"]: r["features"] for r in EN.one_hot_vectors(tokens, EN.one_hot_positions(tokens, 0.3), pool_rare=True).collect()}
+    assert {v.size for v in vectors.values()} == {5} and {len(v.indices) for v in vectors.values()} == {2}
+    assert [i for i, v in sorted(vectors.items()) if 3 in v.indices] == [8, 9]
+
+
+def test_blended_models_score_every_request_and_publish(spark, sf_small, tmp_path):
+    scores = FTB.train_blend_predict(spark, sf_small, str(tmp_path)).toPandas()
+    requests = tables.requests(spark, sf_small).select("instance_id").distinct().count()
+    assert len(scores) == requests == scores["instance_id"].nunique() and scores["predicted_score"].between(0, 1).all()
+    assert outputs.latest_predictions(spark, f"{tmp_path}/predictions").count() == requests
