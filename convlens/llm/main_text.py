@@ -142,7 +142,11 @@ def parse(html: str) -> Page:
 
 
 def main_text(html: str) -> str:
-    """Blocks of the best container and of its siblings that read like it, one per line."""
+    """Text blocks of the page's article, one per line.
+
+    If the best container lies in an article or main element, that whole element is the article.
+    Otherwise it is the container. Siblings that read like it belong to it too.
+    """
     page = parse(html)
     elements = page.elements
     blocks = [(i, text) for i, text in page.blocks if not elements[i].dropped]
@@ -159,22 +163,24 @@ def main_text(html: str) -> str:
     if not blocks:
         return ""
     best = max(range(len(elements)), key=lambda i: (worth(i), -i))
+    whole = next((i for i in reversed(list(page.above(best))) if elements[i].tag in ("article", "main")), best)
     siblings = {
         i
         for i, e in enumerate(elements)
-        if i == best
-        or best
-        and e.parent == elements[best].parent
+        if i == whole
+        or whole
+        and e.parent == elements[whole].parent
         and (worth(i) >= max(2, 0.2 * worth(best)) or e.tag in ("p", "h1") and 4 * e.link_chars < e.chars)
     }
 
     def kept(block: int) -> bool:
+        menu = False
         for i in page.above(block):
+            # Lists of links are menus, except in an article element, where they may be its sources.
+            menu = menu and elements[i].tag != "article"
             if i in siblings:
-                return True
-            # Lists of links inside the article are menus.
-            if elements[i].links >= 3 and 2 * elements[i].link_chars > elements[i].chars:
-                return False
+                return not menu
+            menu = menu or elements[i].links >= 3 and 2 * elements[i].link_chars > elements[i].chars
         return False
 
     return "\n".join(text for i, text in blocks if kept(i))

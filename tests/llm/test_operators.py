@@ -173,6 +173,16 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark, empty):
     assert [r.text[:5] for r in main_text.extract_main_text(pages).orderBy("page_id").collect()] == ["T & x", ""]
 
 
+def test_main_text_keeps_all_parts_of_an_article():
+    long = "<p>" + "Many words, with commas, in a long part. " * 20 + "</p>"
+    body = " ".join(("Many words, with commas, in a long part. " * 20).split())
+    titled = f"<body><nav>m</nav><article><header><h1>Title</h1></header><div>{long}</div></article><div>x</div></body>"
+    assert main_text.main_text(titled) == f"Title\n{body}"
+    parts = f"""<main><h1>T</h1><article><section>{long}</section><h2>Next</h2><section><p>Short.</p></section><div class=ad><p>Buy</p></div>
+      <ul><li><a href=a>Source a</a><li><a href=b>Source b</a><li><a href=c>Source c</a></ul></article><div><a>m1</a> <a>m2</a> <a>m3</a></div></main>"""
+    assert main_text.main_text(parts) == f"T\n{body}\nNext\nShort.\nSource a\nSource b\nSource c"
+
+
 def test_language_of_held_out_texts(spark, empty):
     rng = random.Random(8)
     parts = {"en": "the and ing tion er that with es".split(), "de": "der und ung keit sch ein mit lich".split()}
