@@ -63,6 +63,13 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", frequ
 
 
 def without_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents left when each group of equal texts keeps one row."""
-    dropped = exact_copies(docs, key, text).where(~F.col("kept")).select(key)
-    return docs.join(dropped, key, "left_anti").select(docs.columns)
+    """The documents left when each group of equal texts keeps one row: one with the largest key.
+
+    Rows are compared by text, so a key that is missing or repeated neither drops nor saves a row.
+    Of rows that share text and key, a hash of the other columns decides. Each task first reduces
+    its own rows to one of each text, so a very frequent text moves at most once per task.
+    """
+    others = F.struct(F.lit(0), *(c for c in docs.columns if c not in (key, text))).cast("string")
+    digest = F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+    best = F.max_by(F.struct(*docs.columns), F.struct(F.col(key), F.xxhash64(others)))
+    return docs.groupBy(digest.alias("digest")).agg(best.alias("row")).select("row.*")

@@ -87,6 +87,12 @@ def test_exact_copies_keep_the_largest_key(spark, docs, texts):
     assert sorted((str(r.doc_id), r.keep_id, r.group_size, r.kept) for r in odd if r.group_size > 1) == [("3", 3, 3, True), ("None", 3, 3, False), ("None", 3, 3, False)]
 
 
+def test_one_row_of_each_text_stays_whatever_its_key(spark):
+    rows = [(1, "A", "x"), (1, "B", "x"), (2, "A", "x"), (3, "C", "x"), (3, "C", "x"), (3, "C", "y"), (None, "D", "x"), (None, "D", "x"), (None, "", "x"), (4, None, "x")]
+    left = exact_dedup.without_copies(table(spark, rows))
+    assert sorted((r.text or "", r.doc_id) for r in left.collect()) == [("", 4), ("A", 2), ("B", 1), ("C", 3), ("D", None)]
+
+
 def test_frequent_values_survive_merging(spark):
     rows = [("hot",)] * 400 + [(str(i),) for i in range(600)]
     frame = spark.createDataFrame(rows, "v string").select(F.col("v").cast("binary").alias("v")).repartition(5)
