@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convlens.llm.storage import broadcast_model
+from convlens.llm.storage import broadcast_model, stored
 
 UNKNOWN = "und"
 BLOCK = 4096  # bytes of text that are compressed at a time
@@ -46,25 +46,52 @@ class LanguageModel:
         return made
 
 
+def equal_share(sizes: list[int], total: int) -> int:
+    """The largest share for which all sizes, each cut to it, fit in `total`: small ones leave room to the others."""
+    for i, size in enumerate(sorted(sizes)):
+        if size * (len(sizes) - i) > total:
+            return total // (len(sizes) - i)
+        total -= size
+    return max(sizes, default=0)
+
+
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_docs: int = 400, dictionary_bytes: int = 1 << 17) -> LanguageModel:
-    """Learn a dictionary per language from about `sample_docs` labelled texts of each.
+    """Learn a dictionary per language from about `sample_docs` different labelled texts of each.
 
-    The sample is drawn by a hash of the text, in proportion to each language's rows, so its size
-    stays the same at any input size. Rows without text or language teach nothing; a text that is
-    labelled with several languages may teach each of them. No labelled rows give an empty model.
+    The sample is drawn by a hash of the text, so its size stays the same at any input size, and
+    copies count once. Each sampled text gets an equal share of the dictionary: all its words if
+    they fit, or else those from a hashed position on, so that a common opening can't fill it. Rows
+    without text or language teach nothing; a text that is labelled with several languages may
+    teach each of them. No labelled rows give an empty model.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    rows = rows.withColumn("hash", F.xxhash64("text", "lang"))
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("hash", 0.02).alias("n")).collect()}
     share = F.lit(0.0)
     for name, n in counts.items():
-        share = F.when(F.col("lang") == name, F.lit(sample_docs / n)).otherwise(share)
-    # A short piece of each sampled text keeps the dictionary varied; the model is all that is bounded here.
-    piece = F.substring("text", 1, 4 * dictionary_bytes // sample_docs)
-    drawn = rows.where(F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 20)) < share * (1 << 20)).select("lang", piece.alias("text"))
+        share = F.when(F.col("lang") == name, F.lit(sample_docs / max(1, n))).otherwise(share)
+    drawn = rows.where(F.pmod("hash", F.lit(1 << 20)) < share * (1 << 20)).dropDuplicates(["lang", "hash"])
+
+    def turned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for body, at in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                words = plain(body).split()
+                start = (at >> 20) % max(1, len(words))
+                found.append(b"".join(w + b" " for w in words[start:] + words[:start]))
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.binary()), batch.column(2)], ["lang", "words", "hash"])
+
+    sample = stored(drawn.mapInArrow(turned, "lang string, words binary, hash long"), "language-sample")
+    sizes = defaultdict(list)
+    for r in sample.select("lang", F.octet_length("words").alias("size")).collect():
+        sizes[r["lang"]].append(r["size"])
+    room = F.lit(0)
+    for name, found in sizes.items():
+        room = F.when(F.col("lang") == name, F.lit(equal_share(found, dictionary_bytes))).otherwise(room)
     parts = defaultdict(list)
-    for r in sorted(drawn.collect()):
-        parts[r["lang"]].append(plain(r["text"]))
-    return LanguageModel({k: b" ".join(parts[k])[-dictionary_bytes:] for k in sorted(parts) if any(parts[k])})
+    for r in sorted(sample.select("lang", "hash", F.substring("words", F.lit(1), room).alias("words")).collect()):
+        parts[r["lang"]].append(bytes(r["words"]))
+    return LanguageModel({k: b"".join(parts[k]) for k in sorted(parts) if any(parts[k])})
 
 
 @dataclass(frozen=True)

@@ -202,6 +202,18 @@ def test_language_of_held_out_texts(spark, empty):
     assert {r.rejected for r in language.identify(table(spark, [(1, "a", None)]), language.fit_languages(empty)).collect()} == {True}
 
 
+def test_every_sampled_text_has_its_share_of_the_dictionary(spark):
+    # Invented texts: most share an opening that sorts last and would fill the dictionary.
+    letters = lambda i: "".join(chr(97 + int(d)) for d in f"{i:04}")
+    opening = " ".join(f"zz{letters(i)}" for i in range(500))
+    rows = [(i, f"{opening} " + " ".join(f"own{letters(i)}{letters(k)}" for k in range(500)), "en") for i in range(60)]
+    rows += [(100 + i, f"short{letters(i)}", "en") for i in range(60)] + [(200, "only " + " ".join(letters(k) for k in range(900)), "de")]
+    content = language.fit_languages(table(spark, rows), dictionary_bytes=1 << 15).dictionaries
+    assert all(f"short{letters(i)} ".encode() in content["en"] for i in range(60)) and len(content["en"]) <= 1 << 15
+    assert sum(f"own{letters(i)}".encode() in content["en"] for i in range(60)) > 20
+    assert set(content["de"].split()) == set(rows[-1][1].encode().split())
+
+
 def test_models_on_held_out_texts(spark):
     # Invented insults: "blarg" alone is harmless, next to "group" it is toxic.
     rng = random.Random(3)
