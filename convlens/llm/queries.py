@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convlens.llm import byte_pairs, exact_dedup, language, main_text, near_duplicates, packing, passage_dedup, quality_model, quality_rules, toxicity
+from convlens.llm import best_fit, byte_pairs, exact_dedup, language, main_text, near_duplicates, packing, passage_dedup, quality_model, quality_rules, source_divergence, token_alignment, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +95,26 @@ def _scored(scores: DataFrame, threshold: float) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shingle count and near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def whole_document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens in as few sequences of 2048 as possible, documents kept whole where they fit."""
+    pieces = best_fit.pack_best_fit(_table(spark, data_dir, "documents"), rank_lines(), end_id=0)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_divergence.audit_sources(_table(spark, data_dir, "documents"))
+
+
+def token_links(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers line up over every document."""
+    files = [open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    with files[0], files[1]:
+        contents = [f.read() for f in files]
+
+    def digest(groups: str) -> str:
+        return hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+
+    return token_alignment.align_tokens(_table(spark, data_dir, "documents"), *contents, written=digest).withColumnRenamed("groups", "groups_sha256")
