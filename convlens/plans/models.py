@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,10 +51,10 @@ NUMERIC_FEATURES = [
 CATEGORICAL_FEATURES = ["user_gender_id", "user_occupation_id", "item_city_id", "predict_major_cate", "item_major_cate", "item_second_cate"]
 
 # Boosting presets of the two blended models, the one-hot model and the fold models.
-GBT_CATEGORICAL = L.BoostingPreset(learning_rate=0.017, max_rounds=40, patience=200, row_sample=0.7, column_sample="0.35", min_gain=0.0)
-GBT_NUMERIC = L.BoostingPreset(learning_rate=0.02, max_rounds=40, patience=200, row_sample=0.5, column_sample="0.7")
-GBT_ONE_HOT = L.BoostingPreset(learning_rate=0.01, max_rounds=40, patience=50)
-GBT_KFOLD = L.BoostingPreset(learning_rate=0.02, max_rounds=20, patience=20, row_sample=0.7, column_sample="0.5")
+GBT_CATEGORICAL = L.BoostingPreset(learning_rate=0.017, row_sample=0.7, column_sample="0.35")
+GBT_NUMERIC = L.BoostingPreset(learning_rate=0.02, row_sample=0.5, column_sample="0.7")
+GBT_ONE_HOT = L.BoostingPreset(learning_rate=0.01, patience=50, trees_per_step=25, column_sample="sqrt")
+GBT_KFOLD = L.BoostingPreset(learning_rate=0.02, max_rounds=120, row_sample=0.7, column_sample="0.5")
 # One-hot values in fewer training rows than this share count as rare in the tree model.
 RARE_SHARE = 0.01
 
@@ -80,10 +79,6 @@ def _splits(df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (df.filter(F.col("split") == "train"), df.filter(F.col("split") == "val"), df.filter(F.col("split") == "test"))
 
 
-def _persisted(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _scores(model: PipelineModel, test: DataFrame) -> DataFrame:
     return L.probability(model, test).select("instance_id", "predicted_score")
 
@@ -102,7 +97,7 @@ def _report(name: str, model: PipelineModel, train: DataFrame, val: DataFrame, r
 
 
 def train_logistic_dense(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, L.FitReport, DataFrame]:
-    rows = _persisted(model_inputs(spark, data_dir))
+    rows = written(model_inputs(spark, data_dir), work_dir(spark, "model_inputs"))
     train, val, test = _splits(rows)
     flags = L.missing_flags_stage(NUMERIC_FEATURES)
     # A flag that never changes in training standardises to 0 and so has no effect.
@@ -121,22 +116,23 @@ def logistic_dense(spark: SparkSession, data_dir: str) -> DataFrame:
 # Boosted trees on numeric attributes, with or without categorical inputs.
 
 
-def _tree_inputs(train: DataFrame, rows: DataFrame, categorical: bool) -> tuple[DataFrame, list[str], list]:
-    """Rows with missing numbers filled for trees and, for the categorical preset, conversion
-    rates for categories; returns the frame, the feature names and the assembly stages."""
-    names = list(NUMERIC_FEATURES)
-    if categorical:
-        rows = L.with_conversion_rates(rows, train, CATEGORICAL_FEATURES)
-        names = list(dict.fromkeys(NUMERIC_FEATURES + CATEGORICAL_FEATURES))
-    return L.fill_for_trees(rows, names), names, [L.assembler(names)]
+def fit_trees(rows: DataFrame, numeric: list[str], categorical: list[str], preset: L.BoostingPreset) -> tuple[PipelineModel, L.FitReport, list[str]]:
+    """Boosted trees on raw rows with a split column; returns the model, its report and the names of
+    its inputs. Categorical attributes enter as conversion rates learnt by the model's own stages."""
+    train, val, _ = _splits(rows)
+    names = [*(c for c in numeric if c not in categorical), *(f"{c}_rate" for c in categorical)]
+    inputs = [L.fill_stage(names), L.assembler(names)]
+    if not categorical:
+        return *L.fit_boosted(train, val, inputs, preset), names
+    rates, rated = L.fit_category_rates(train, categorical)
+    model, report = L.fit_boosted(rated, PipelineModel(stages=rates).transform(val), inputs, preset)
+    return PipelineModel(stages=[*rates, *model.stages]), report, names
 
 
 def train_gbt(spark: SparkSession, data_dir: str, preset: L.BoostingPreset, categorical: bool) -> tuple[PipelineModel, L.FitReport, DataFrame, list[str]]:
-    raw = _persisted(model_inputs(spark, data_dir))
-    rows, names, stages = _tree_inputs(raw.filter(F.col("split") == "train"), raw, categorical)
-    rows = _persisted(rows)
+    rows = written(model_inputs(spark, data_dir), work_dir(spark, "model_inputs"))
+    model, report, names = fit_trees(rows, NUMERIC_FEATURES, CATEGORICAL_FEATURES if categorical else [], preset)
     train, val, test = _splits(rows)
-    model, report = L.fit_boosted(train, val, stages, preset)
     return model, _report("gbt_categorical" if categorical else "gbt_numeric", model, train, val, report), test, names
 
 
@@ -170,14 +166,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def early_stopping(spark: SparkSession, data_dir: str, preset: L.BoostingPreset = GBT_NUMERIC) -> DataFrame:
-    """(round, val_loss, kept): validation log loss after each boosting round and the rounds
-    kept by the patience rule."""
-    raw = model_inputs(spark, data_dir)
-    rows, _, stages = _tree_inputs(raw.filter(F.col("split") == "train"), raw, categorical=False)
-    rows = _persisted(rows)
-    train, val, _ = _splits(rows)
-    _, report = L.fit_boosted(train, val, stages, preset)
-    data = [(i + 1, float(x), i + 1 <= report.best_round) for i, x in enumerate(report.round_losses)]
+    """(round, val_loss, kept): validation log loss after each step of boosting, those after the
+    best round included, and the rounds that the model keeps."""
+    rows = written(model_inputs(spark, data_dir), work_dir(spark, "model_inputs"))
+    _, report, _ = fit_trees(rows, NUMERIC_FEATURES, [], preset)
+    data = [(r, float(loss), r <= report.best_round) for r, loss in report.round_losses]
     return spark.createDataFrame(data, "round int, val_loss double, kept boolean")
 
 
@@ -252,10 +245,9 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def kfold_train(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 0, model_root: str | None = None) -> DataFrame:
     """One boosted-tree model per fold, trained on the other folds; requests get the mean of
     the fold models' probabilities. Logs held-out and validation loss per fold and on average."""
-    raw = model_inputs(spark, data_dir)
-    rows, _, stages = _tree_inputs(raw.filter(F.col("split") == "train"), raw, categorical=False)
-    rows = stages[0].transform(rows).withColumn("fold", F.when(F.col("split") == "train", fold_of("instance_id", k, seed)))
-    rows = _persisted(rows.select("instance_id", "split", "is_trade", "fold", "features"))
+    inputs = PipelineModel(stages=[L.fill_stage(NUMERIC_FEATURES), L.assembler(NUMERIC_FEATURES)])
+    rows = inputs.transform(model_inputs(spark, data_dir)).withColumn("fold", F.when(F.col("split") == "train", fold_of("instance_id", k, seed)))
+    rows = written(rows.select("instance_id", "split", "is_trade", "fold", "features"), work_dir(spark, "model_inputs"))
     train, val, test = _splits(rows)
     root = model_root or work_dir(spark, "models/kfold")
     scored = test.select("instance_id", "features")

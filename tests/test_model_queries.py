@@ -2,6 +2,7 @@
 held-out validation rows, and every query's output has the shape its users rely on."""
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -56,21 +57,28 @@ def test_split_counts_are_written_beside_the_model(spark, sf_small, tmp_path):
     MD.gbt_categorical(spark, sf_small, f"{tmp_path}/model")
     counts = spark.read.option("header", True).csv(f"{tmp_path}/model-split-counts")
     assert counts.columns == ["feature", "splits"]
-    assert {r["feature"] for r in counts.collect()} == set(MD.NUMERIC_FEATURES + MD.CATEGORICAL_FEATURES)
+    rates = {f"{c}_rate" for c in MD.CATEGORICAL_FEATURES}
+    assert {r["feature"] for r in counts.collect()} == rates | set(MD.NUMERIC_FEATURES) - set(MD.CATEGORICAL_FEATURES)
 
 
-def test_early_stopping_keeps_the_best_rounds(spark, sf_small):
-    rows = MD.early_stopping(spark, sf_small).orderBy("round").collect()
-    assert [r["round"] for r in rows] == list(range(1, len(rows) + 1))
+def test_reloaded_trees_score_raw_rows(spark, sf_small, tmp_path):
+    scores = {r.instance_id: r.predicted_score for r in MD.gbt_categorical(spark, sf_small, f"{tmp_path}/model").collect()}
+    raw = MD.model_inputs(spark, sf_small).filter("split = 'test'")
+    again = L.probability(PipelineModel.load(f"{tmp_path}/model"), raw).collect()
+    assert {r.instance_id: r.predicted_score for r in again} == pytest.approx(scores, abs=1e-12)
+
+
+def test_early_stopping_shows_the_rounds_after_the_best(spark, sf_mid):
+    rows = MD.early_stopping(spark, sf_mid).orderBy("round").collect()
     kept = [r["round"] for r in rows if r["kept"]]
-    best = L.best_round([r["val_loss"] for r in rows], MD.GBT_NUMERIC.patience)
-    assert kept == list(range(1, best + 1))
+    assert min(rows, key=lambda r: r["val_loss"])["round"] == max(kept)
+    assert rows[-1]["round"] == max(kept) + MD.GBT_NUMERIC.patience < MD.GBT_NUMERIC.max_rounds
 
 
 def test_feature_importance_is_sorted_by_splits(spark, sf_small):
     rows = MD.feature_importance(spark, sf_small).collect()
     splits = [r["splits"] for r in rows]
-    assert rows and splits == sorted(splits, reverse=True) and min(splits) > 0
+    assert splits == sorted(splits, reverse=True) and sum(splits) > 0
     assert len({r["feature"] for r in rows}) == len(rows)
 
 

@@ -4,6 +4,7 @@ feature plans stay inside the JVM."""
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from convlens.operators import encoding as EN
@@ -30,13 +31,16 @@ def planted(spark):
     return spark.createDataFrame(rows, "instance_id long, split string, is_trade int, x1 double, x2 double, x3 double")
 
 
-def test_boosted_trees_beat_base_rate(planted):
+def test_boosting_stops_after_the_best_round(planted):
     train, val = planted.filter("split = 'train'"), planted.filter("split = 'val'")
-    preset = L.BoostingPreset(learning_rate=0.1, max_rounds=15, patience=5)
+    preset = L.BoostingPreset(learning_rate=0.1, max_rounds=300, patience=20, trees_per_step=5, max_depth=4)
     model, report = L.fit_boosted(train, val, [L.assembler(["x1", "x2", "x3"])], preset)
-    losses = L.split_losses(L.probability(model, planted))
-    assert losses["val"] < L.base_rate_loss(train, val)
-    assert 1 <= report.best_round <= 15 and len(report.round_losses) == 15
+    losses = dict(report.round_losses)
+    assert losses[report.best_round] == min(losses.values()) and max(losses) == report.best_round + preset.patience < preset.max_rounds
+    # The model ends at its best round: its own scores give that round's loss.
+    scored = L.split_losses(L.probability(model, planted))
+    assert scored["val"] == pytest.approx(losses[report.best_round], abs=1e-9)
+    assert scored["val"] < L.base_rate_loss(train, val)
 
 
 def test_logistic_beats_base_rate(planted):
@@ -46,8 +50,10 @@ def test_logistic_beats_base_rate(planted):
 
 
 def test_best_round_patience():
-    assert L.best_round([5, 4, 3, 3.5, 3.6, 3.7, 2.0], patience=3) == 3
-    assert L.best_round([5, 4, 3, 3.5, 3.6, 3.7, 2.0], patience=10) == 7
+    losses = [(10 * i, loss) for i, loss in enumerate([5, 4, 3, 3.5, 3.6, 3.7, 2.0], start=1)]
+    assert L.best_round(losses, patience=30) == 30
+    assert L.best_round(losses, patience=100) == 70
+    assert L.best_round([], patience=10) == 0
 
 
 def test_batch_score_round_trip(spark, sf_small, tmp_path):
@@ -98,13 +104,27 @@ def test_scores_are_probabilities(spark, sf_small):
     assert EV.latest_scores(rows).count() == rows.count()
 
 
-def test_every_category_and_value_reaches_the_models(spark):
+def test_category_rates_leave_out_the_own_label(spark):
+    # Made-up rows: 50 cities with 20 rows each; the last rows' cities are unseen and missing.
+    columns = "instance_id long, city int, is_trade int"
+    data = [(i, i % 50, int(i % 50 < 25)) for i in range(1000)]
+    stages, rated = L.fit_category_rates(spark.createDataFrame(data, columns), ["city"], weight=2.0)
+    before = {r.instance_id: r.city_rate for r in rated.collect()}
+    assert len(before) == 1000 and len(set(before.values())) > 2
+    for row in (3, 77):
+        flipped = [(i, c, 1 - y if i == row else y) for i, c, y in data]
+        after = {r.instance_id: r.city_rate for r in L.fit_category_rates(spark.createDataFrame(flipped, columns), ["city"], weight=2.0)[1].collect()}
+        assert after[row] == before[row]
+        assert any(after[i] != before[i] for i in range(row % 50, 1000, 50))
+    later = spark.createDataFrame([(1000, 3, None), (1001, 999, None), (1002, None, None)], columns)
+    rates = [r.city_rate for r in PipelineModel(stages=stages).transform(later).orderBy("instance_id").collect()]
+    assert rates == pytest.approx([21 / 22, 0.5, 0.5])
+
+
+def test_every_value_gets_an_indicator(spark):
     # Made-up rows: 500 cities in training, each seen twice, and one city seen only later.
     rows = spark.range(1000).select(F.col("id").alias("row_id"), (F.col("id") % 500).alias("city"), (F.col("id") % 500 < 250).cast("int").alias("is_trade"))
     later = spark.createDataFrame([(1000, 999, None), (1001, None, None)], rows.schema)
-    rates = L.with_conversion_rates(rows.union(later), rows, ["city"], weight=2.0).collect()
-    assert {r["row_id"]: r["city"] for r in rates} == {i: 0.75 if i % 500 < 250 else 0.25 for i in range(1000)} | {1000: 0.5, 1001: 0.5}
-
     tokens = rows.union(later).select("row_id", EN.attribute_tokens(["city"]))
     positions = EN.one_hot_positions(tokens.filter("row_id < 1000"))
     vectors = {r["row_id"]: r["features"] for r in EN.one_hot_vectors(tokens, positions).collect()}
