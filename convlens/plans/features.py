@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from convlens.operators import history as H
 from convlens.operators import slices as S
+from convlens.operators.lookup import attach
 from convlens.plans.context import LogInputs, load_inputs
 from convlens.schema import SHOP_SCORES
 
@@ -42,7 +43,7 @@ SEQUENCE_ENTITIES = {
 
 def _attach(inp: LogInputs, stats: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
     rows = inp.targets.select("instance_id", "slot", *keys, *extra)
-    return rows.join(stats, ["slot", *keys], "left")
+    return attach(rows, stats, ["slot", *keys])
 
 
 def _conversion_columns(prefix: str) -> list[Column]:
@@ -65,7 +66,8 @@ def item_trade_share_features(inp: LogInputs) -> DataFrame:
     cate = H.trade_sums(inp.history, ["item_second_cate"], "_cate")
     brand = H.trade_sums(inp.history, ["item_brand_id"], "_brand")
     rows = inp.targets.select("instance_id", "slot", "item_id", "item_second_cate", "item_brand_id")
-    rows = rows.join(item, ["slot", "item_id"], "left").join(cate, ["slot", "item_second_cate"], "left").join(brand, ["slot", "item_brand_id"], "left")
+    for stats, key in ((item, "item_id"), (cate, "item_second_cate"), (brand, "item_brand_id")):
+        rows = attach(rows, stats, ["slot", key])
     return rows.select(
         "instance_id",
         (F.col("_item").cast("double") / (F.lit(1.0) + F.col("_cate"))).alias("item_pct_in_cate"),
@@ -78,7 +80,7 @@ def brand_affinity_features(inp: LogInputs, segment: str, prefix: str) -> DataFr
     pair = H.trade_sums(inp.history, ["item_brand_id", segment], "_pair")
     brand = H.trade_sums(inp.history, ["item_brand_id"], "_brand")
     rows = inp.targets.select("instance_id", "slot", "item_brand_id", segment)
-    rows = rows.join(pair, ["slot", "item_brand_id", segment], "left").join(brand, ["slot", "item_brand_id"], "left")
+    rows = attach(attach(rows, pair, ["slot", "item_brand_id", segment]), brand, ["slot", "item_brand_id"])
     num = F.coalesce(F.col("_pair"), F.lit(0).cast("bigint"))
     return rows.select(
         "instance_id",
@@ -124,12 +126,8 @@ def price_above_features(inp: LogInputs) -> DataFrame:
     the age group. The age-group value subtracts the average from itself, as the feature
     set defines it, so it is 0 wherever the average exists."""
     rows = inp.targets.select("instance_id", "slot", "item_price_level", "item_brand_id", "item_second_cate", "shop_id", "user_age_level")
-    rows = (
-        rows.join(_group_mean(inp, "item_brand_id", "_brand"), ["slot", "item_brand_id"], "left")
-        .join(_group_mean(inp, "item_second_cate", "_cate"), ["slot", "item_second_cate"], "left")
-        .join(_group_mean(inp, "shop_id", "_shop", same_slot=True), ["slot", "shop_id"], "left")
-        .join(_group_mean(inp, "user_age_level", "_age"), ["slot", "user_age_level"], "left")
-    )
+    for key, out in (("item_brand_id", "_brand"), ("item_second_cate", "_cate"), ("shop_id", "_shop"), ("user_age_level", "_age")):
+        rows = attach(rows, _group_mean(inp, key, out, same_slot=out == "_shop"), ["slot", key])
     price = F.col("item_price_level").cast("double")
     out = [F.col("instance_id")]
     for name, mean in (("brand", "_brand"), ("cate", "_cate"), ("shop", "_shop")):
@@ -160,14 +158,14 @@ def shop_score_drift_features(inp: LogInputs) -> DataFrame:
 def user_history_view_features(inp: LogInputs) -> DataFrame:
     rows = inp.targets.select("instance_id", "slot", "user_id", "item_id", "item_second_cate", "item_brand_id")
     for key, out in (("item_id", "user_view_item_num"), ("item_second_cate", "user_view_cate_num"), ("item_brand_id", "user_view_brand_num")):
-        rows = rows.join(H.history_count(inp.history, ["user_id", key], out), ["slot", "user_id", key], "left")
+        rows = attach(rows, H.history_count(inp.history, ["user_id", key], out), ["slot", "user_id", key])
     return rows.select("instance_id", "user_view_item_num", "user_view_cate_num", "user_view_brand_num")
 
 
 def slice_view_features(inp: LogInputs) -> DataFrame:
     rows = inp.targets.select("instance_id", "slot", "shop_id", "item_id")
-    rows = rows.join(S.slice_count(inp.targets, ["shop_id"], "today_shop_view_num"), ["slot", "shop_id"], "left")
-    rows = rows.join(S.slice_count(inp.targets, ["item_id"], "today_item_view_num"), ["slot", "item_id"], "left")
+    rows = attach(rows, S.slice_count(inp.targets, ["shop_id"], "today_shop_view_num"), ["slot", "shop_id"])
+    rows = attach(rows, S.slice_count(inp.targets, ["item_id"], "today_item_view_num"), ["slot", "item_id"])
     return rows.select("instance_id", "today_shop_view_num", "today_item_view_num")
 
 
@@ -176,15 +174,13 @@ def hourly_query_features(inp: LogInputs) -> DataFrame:
     names = {"user_id": "user", "item_id": "item", "shop_id": "shop", "item_second_cate": "cate"}
     for key, name in names.items():
         out = f"today_{name}_query_hour"
-        rows = rows.join(S.slice_count(inp.targets, ["hour", key], out), ["slot", "hour", key], "left")
+        rows = attach(rows, S.slice_count(inp.targets, ["hour", key], out), ["slot", "hour", key])
     return rows.select("instance_id", *[f"today_{n}_query_hour" for n in names.values()])
 
 
 def _item_trade_num(inp: LogInputs) -> DataFrame:
     stats = H.trade_sums(inp.history, ["item_id"], "item_trade_num")
-    return inp.targets.select("instance_id", "slot", "item_id", "item_second_cate", "item_brand_id", "item_price_level").join(
-        stats, ["slot", "item_id"], "left"
-    )
+    return attach(inp.targets.select("instance_id", "slot", "item_id", "item_second_cate", "item_brand_id", "item_price_level"), stats, ["slot", "item_id"])
 
 
 def item_rank_features(inp: LogInputs, key: str, out: str) -> DataFrame:
@@ -192,13 +188,13 @@ def item_rank_features(inp: LogInputs, key: str, out: str) -> DataFrame:
     the same `key`."""
     rows = _item_trade_num(inp)
     ranks = S.rank_within(rows, [key], "item_trade_num", out)
-    return rows.join(ranks, ["slot", key, "item_trade_num"], "left").select("instance_id", out)
+    return attach(rows, ranks, ["slot", key, "item_trade_num"]).select("instance_id", out)
 
 
 def item_pricerank_features(inp: LogInputs) -> DataFrame:
     rows = inp.targets.select("instance_id", "slot", "item_second_cate", "item_price_level")
     ranks = S.rank_within(rows, ["item_second_cate"], "item_price_level", "item_pricerank_in_cate")
-    return rows.join(ranks, ["slot", "item_second_cate", "item_price_level"], "left").select("instance_id", "item_pricerank_in_cate")
+    return attach(rows, ranks, ["slot", "item_second_cate", "item_price_level"]).select("instance_id", "item_pricerank_in_cate")
 
 
 def item_rank_group_features(inp: LogInputs) -> DataFrame:
@@ -211,7 +207,7 @@ def item_rank_group_features(inp: LogInputs) -> DataFrame:
         (["item_brand_id"], "item_trade_num", "item_rank_in_brand"),
         (["item_second_cate"], "item_price_level", "item_pricerank_in_cate"),
     ):
-        rows = rows.join(S.rank_within(base, keys, value, out), ["slot", *keys, value], "left")
+        rows = attach(rows, S.rank_within(base, keys, value, out), ["slot", *keys, value])
     return rows.select("instance_id", "item_rank_in_cate", "item_rank_in_brand", "item_pricerank_in_cate")
 
 
@@ -225,7 +221,7 @@ def sequence_group_features(inp: LogInputs) -> DataFrame:
     cols = []
     for prefix, entity in SEQUENCE_ENTITIES.items():
         seq = S.visit_sequence(base.select("slot", "user_id", entity, "context_timestamp"), ["user_id", entity], "context_timestamp", prefix)
-        rows = rows.join(seq, ["slot", "user_id", entity, "context_timestamp"], "left")
+        rows = attach(rows, seq, ["slot", "user_id", entity, "context_timestamp"])
         cols += [f"{prefix}_{s}" for s in ("rev_time", "time", "num", "pct")]
     return rows.select("instance_id", *cols)
 
@@ -236,7 +232,7 @@ def sequence_features(inp: LogInputs, prefix: str) -> DataFrame:
     rows = inp.targets.select("instance_id", "slot", *keys, "context_timestamp")
     seq = S.visit_sequence(rows, keys, "context_timestamp", prefix)
     cols = [f"{prefix}_{s}" for s in ("rev_time", "time", "num", "pct")]
-    return rows.join(seq, ["slot", *keys, "context_timestamp"], "left").select("instance_id", *cols)
+    return attach(rows, seq, ["slot", *keys, "context_timestamp"]).select("instance_id", *cols)
 
 
 def keyed_group_features(inp: LogInputs) -> DataFrame:
@@ -283,7 +279,7 @@ def keyed_group_features(inp: LogInputs) -> DataFrame:
         merged = stats[0]
         for frame in stats[1:]:
             merged = merged.join(frame, ["slot", *keys], "full")
-        rows = rows.join(merged, ["slot", *keys], "left")
+        rows = attach(rows, merged, ["slot", *keys])
 
     price = F.col("item_price_level").cast("double")
     out = [F.col("instance_id")]
