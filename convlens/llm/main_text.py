@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:"[^"]*+"|'[^']*+'|[^'"<>])*+)>""", re.S
 )
-_ATTRIBUTE = re.compile(r"""(class|id|role|style|aria-hidden|hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'=/>]++)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
 DEPTH = 512  # of nested elements; deeper ones become siblings, as in browsers
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("script style title textarea noscript template iframe svg math object".split())
-INLINE = frozenset(
+RAW = frozenset("script style title textarea noscript template iframe svg object annotation annotation-xml".split())
+# Left out without ending the paragraph around them.
+UNSEEN = frozenset("script style template svg annotation annotation-xml".split())
+FORMULA = frozenset(
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub "
+    "msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
+)
+INLINE = FORMULA | frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong "
     "sub sup time tt u var wbr".split()
 )
@@ -32,6 +38,13 @@ NOT_CONTENT_WORDS = frozenset(
     "pagination popup promo promotion recommended related replies reply respond search share sharing sidebar signup skip social sponsor "
     "sponsored subscribe subscription taboola toolbar widget widgets".split()
 )
+# Words that say where or how big a part of the page is. An id of these and the words above names such a
+# part; one with other words, as in "search-methods", may name a chapter.
+PLACE_WORDS = frozenset(
+    "area bar block bottom box col column container content global group header inner item left links list main outer page panel posts primary "
+    "right row secondary section site top wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTENT = frozenset("html body article main".split())
 # What a new element of this kind closes, if it is open.
 CLOSES = {t: {t} for t in ("p", "li", "tr", "option")} | {t: {"td", "th"} for t in ("td", "th")} | {t: {"dt", "dd"} for t in ("dt", "dd")}
@@ -68,10 +81,14 @@ def _no_content(tag: str, attrs: str, in_article: bool) -> bool:
         return True
     if not attrs or tag in CONTENT:
         return False
-    found = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(attrs)}
+    found = {k.lower(): v.strip("\"'").lower() for k, v in reversed(_ATTRIBUTE.findall(attrs))}
     if "hidden" in found or found.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", found.get("style", "")):
         return True
-    words = re.split(r"[^a-z0-9]+", " ".join(re.sub(r"\b(has|with|no)[-_]\w+", "", found.get(k, "")) for k in ("class", "id", "role")))
+    names = {k: re.sub(r"\b(has|with|no)[-_]\w+", "", found.get(k, "")) for k in ("class", "role", "id")}
+    words = set(re.findall("[a-z0-9]+", f"{names['class']} {names['role']}"))
+    own = set(re.findall("[a-z]+", names["id"]))
+    if tag not in HEADINGS and own <= NOT_CONTENT_WORDS | PLACE_WORDS:
+        words |= own
     return not NOT_CONTENT_WORDS.isdisjoint(words) or ("header" in words and not in_article)
 
 
@@ -108,9 +125,9 @@ def parse(html: str) -> Page:
             continue
         if tag == "br":
             text.append(" ")
-        elif tag not in INLINE:
+        elif tag not in INLINE and tag not in UNSEEN:
             flush()
-        if tag in VOID:
+        if tag in VOID or tag == "svg" and (m["attrs"] or "").endswith("/"):
             continue
         if m["end"]:
             if tag in {elements[i].tag for i in stack[1:]}:
