@@ -59,10 +59,8 @@ GBT_KFOLD = L.BoostingPreset(learning_rate=0.02, max_rounds=120, row_sample=0.7,
 RARE_SHARE = 0.01
 
 
-def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rows with split (train, val, test), label, rebased attributes, hour, match
-    features and the raw categorical keys."""
-    rows = rolling_split(clean_impressions(spark, data_dir), clean_requests(spark, data_dir))
+def with_model_features(rows: DataFrame) -> DataFrame:
+    """Clean log rows with rebased level codes, hour, category keys and query-item match features."""
     rows = with_derived_keys(rows.transform(CL.rebase))
     num, rate = M.property_match("item_category_list", "item_property_list", "predict_category_property")
     return rows.withColumns(
@@ -72,7 +70,14 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
             "prop_match_rate": rate,
             "item_caterank_in_predict": M.category_rank("item_category_list", "predict_category_property"),
         }
-    ).select("instance_id", "split", "is_trade", *dict.fromkeys(NUMERIC_FEATURES + CATEGORICAL_FEATURES))
+    )
+
+
+def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows with split (train, val, test), label, rebased attributes, hour, match
+    features and the raw categorical keys."""
+    rows = rolling_split(clean_impressions(spark, data_dir), clean_requests(spark, data_dir))
+    return with_model_features(rows).select("instance_id", "split", "is_trade", *dict.fromkeys(NUMERIC_FEATURES + CATEGORICAL_FEATURES))
 
 
 def _splits(df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

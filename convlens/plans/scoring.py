@@ -198,3 +198,16 @@ def user_profile_distinct(spark: SparkSession, data_dir: str, instance_id: int |
     clean = clean_impressions(spark, data_dir)
     rows = clean.join(F.broadcast(_anchor_user(clean, instance_id)), "user_id", "left_semi")
     return rows.select("user_id", "user_gender_id", "user_age_level", "user_occupation_id").distinct()
+
+
+def logistic_tree_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-weight mean of the stored logistic and tree scores per request, with the mean's
+    validation log loss in every row. Requests that lack one of the scores are left out."""
+    pair = EV.pivot_models(latest(spark, data_dir), ["logistic", "gbt_categorical"])
+    mean = (F.col("logistic") + F.col("gbt_categorical")) / 2
+    means = pair.select("instance_id", mean.alias("predicted_score")).where("predicted_score IS NOT NULL")
+    val = labels(spark, data_dir).where("split = 'val' AND is_trade IN (0, 1)").join(means, "instance_id")
+    # A single row.
+    loss = val.agg(F.avg(EV.row_log_loss(F.col("is_trade"), F.col("predicted_score"))).alias("val_loss"))
+    requests = tables.requests(spark, data_dir).select("instance_id").distinct()
+    return means.join(requests, "instance_id").join(F.broadcast(loss), how="cross").select("instance_id", "predicted_score", "val_loss")

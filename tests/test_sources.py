@@ -27,7 +27,7 @@ def test_delimited_log_round_trip(spark):
         cols = IMPRESSION_COLUMNS if labelled else [c for c in IMPRESSION_COLUMNS if c != "is_trade"]
         path = os.path.join(_scratch(), "log")
         df.select(*cols).coalesce(1).write.option("header", True).option("sep", " ").csv(path)
-        back = outputs.read_delimited_log(spark, path, labelled=labelled)
+        back = outputs.read_delimited_log(spark, path, labelled=labelled).drop("bad_record")
         assert back.columns == cols
         assert dict(back.dtypes) == dict(df.select(*cols).dtypes)
         # -1 stays -1 on read; cleaning is a separate step.
@@ -116,3 +116,31 @@ def test_new_scores_merge_into_the_latest(spark):
     merged = scoring.merge_latest_scores(spark, root, run(24, 0.1).union(run(26, 0.7)))
     assert [r["predicted_score"] for r in merged.collect()] == [0.7]
     assert [r["predicted_score"] for r in spark.read.parquet(backup).collect()] == [0.5]
+
+
+def test_bad_numbers_are_reported_and_types_kept(spark):
+    table = spark.createDataFrame(
+        [(4085747692074532653, "train", 0, 0.1 + 0.2), (2, "train", 1, None), (3, "val", 0, 1e-17), (4, "test", None, 0.25)],
+        "instance_id bigint, split string, is_trade int, f double",
+    )
+    path = os.path.join(_scratch(), "files")
+    outputs.write_feature_files(table, path)
+    test = spark.read.option("header", True).csv(f"{path}/test")
+    assert test.columns == ["instance_id", "f"]
+    back = outputs.read_feature_files(spark, path, table.schema)
+    assert back.drop("bad_record").dtypes == table.dtypes and {r.bad_record for r in back.collect()} == {None}
+    assert _sorted(back, table.columns) == _sorted(table, table.columns)
+
+    # A made-up line whose label is no number.
+    spark.createDataFrame([("instance_id,is_trade,f",), ("5,x,1.5",)], "value string").coalesce(1).write.mode("append").text(f"{path}/val")
+    bad = outputs.read_feature_files(spark, path, table.schema).where("instance_id = 5").first()
+    assert (bad.is_trade, bad.f, bad.bad_record) == (None, 1.5, "5,x,1.5")
+
+
+def test_delimited_predictions(spark):
+    root = os.path.join(_scratch(), "predictions")
+    scores = spark.createDataFrame([(4085747692074532653, 0.1 + 0.2), (2, 1e-9)], "instance_id bigint, predicted_score double")
+    path = outputs.publish_predictions(scores, root, sep=" ")
+    assert {r.value for r in spark.read.text(path).collect()} == {"instance_id predicted_score", "4085747692074532653 0.30000000000000004", "2 1.0E-9"}
+    cols = ["instance_id", "predicted_score"]
+    assert _sorted(outputs.latest_predictions(spark, root, sep=" "), cols) == _sorted(scores, cols)
