@@ -57,7 +57,9 @@ class Words:
     places: dict[str, int] = field(default_factory=dict)
     groups: list[str] = field(default_factory=list)
     links: list[np.ndarray] = field(default_factory=list)
-    sizes: list[tuple[int, int, int]] = field(default_factory=list)
+    # Tokens of each kind, groups and links of each word; words without an alignment have none.
+    sizes: np.ndarray = field(default_factory=lambda: np.zeros((0, 4), np.int64))
+    new_sizes: list[np.ndarray] = field(default_factory=list)
 
 
 class Aligner:
@@ -89,20 +91,22 @@ class Aligner:
                 block, size = [], 0
         if block:
             self._align(block, known)
+        known.sizes, known.new_sizes = np.concatenate([known.sizes, *known.new_sizes]), []
 
     def _align(self, block: list[str], known: Words) -> None:
         text = " ".join(block)
         raw = f" {text}".encode()
         first = self.a.encode(f" {text}", add_special_tokens=False)
         second = self.b.encode(text, return_type="proto").pieces
-        a, b = np.array(first.ids), np.array([p.id for p in second])
+        a, b = first.ids, [p.id for p in second]
         if b"".join(map(self.a_bytes.__getitem__, a)) != raw or b"".join(map(self.b_bytes.__getitem__, b)) != raw:
             if len(block) > 1:
                 for word in block:
                     self._align([word], known)
             else:
-                self._know(known, block, [""], [None], [(0, 0, 0)])
+                self._know(known, block, [""], [np.empty(0, np.int64)], np.zeros((1, 4), np.int64))
             return
+        a, b = np.array(a), np.array(b)
         # Spans of the first count characters, those of the second bytes without the leading space.
         starts = np.flatnonzero((np.frombuffer(raw + b" ", np.uint8) & 0xC0) != 0x80)
         a_ends = byte_ends(starts[[end for _, end in first.offsets]], self.a_sizes[a])
@@ -120,15 +124,16 @@ class Aligner:
         b_text = self.b_text[3 * b + np.isin(b_ends, cuts) + np.isin(b_ends, word_ends)]
         order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
         groups = "".join(np.concatenate([a_text, b_text])[order].tolist()).split("\n")[:-1]
-        sizes = np.stack([np.diff(x, prepend=0) for x in at[:3]], axis=1)
-        self._know(known, block, groups, np.split(links, at[3][:-1]), sizes.tolist())
+        cut = [0, *at[3].tolist()]
+        sizes = np.stack([np.diff(x, prepend=0) for x in at], axis=1)
+        self._know(known, block, groups, [links[i:j] for i, j in zip(cut, cut[1:])], sizes)
 
     @staticmethod
-    def _know(known: Words, block: list[str], groups: list[str], links: list, sizes: list) -> None:
+    def _know(known: Words, block: list[str], groups: list[str], links: list, sizes: np.ndarray) -> None:
         known.places.update(zip(block, range(len(known.groups), len(known.groups) + len(block))))
         known.groups += groups
         known.links += links
-        known.sizes += sizes
+        known.new_sizes.append(sizes)
 
 
 def count_links(rows: DataFrame) -> DataFrame:
@@ -191,19 +196,17 @@ def align_tokens(
                 for doc, words in zip(part[0], split):
                     places = [known.places[w] for w in words]
                     one, n = np.unique(np.array(places, np.int64), return_counts=True)
-                    links = [known.links[i] for i in one]
-                    if not words or any(x is None for x in links):
+                    sizes = known.sizes[one]
+                    if not words or not sizes[:, 3].all():
                         rows.append((doc, 0, 0, 0, 0, written("")))
                         pairs.append(np.empty(0, np.int64))
                         times.append(np.empty(0, np.int32))
                         continue
-                    lengths = [len(x) for x in links]
-                    distinct, at = np.unique(np.concatenate(links), return_inverse=True)
-                    sizes = n @ np.array([known.sizes[i] for i in one])
+                    distinct, at = np.unique(np.concatenate([known.links[i] for i in one.tolist()]), return_inverse=True)
                     groups = written(";".join([known.groups[i] for i in places]))
-                    rows.append((doc, *sizes.tolist(), int(n @ np.array(lengths)), groups))
+                    rows.append((doc, *(n @ sizes).tolist(), groups))
                     pairs.append(distinct)
-                    times.append(np.bincount(at, np.repeat(n, lengths)).astype(np.int32))
+                    times.append(np.bincount(at, np.repeat(n, sizes[:, 3])).astype(np.int32))
                     held += len(distinct)
                 if held > chunk_links:
                     yield flushed()
