@@ -53,7 +53,7 @@ CATEGORICAL_FEATURES = ["user_gender_id", "user_occupation_id", "item_city_id",
 # Boosting presets of the two blended models, the one-hot model and the fold models.
 GBT_CATEGORICAL = L.BoostingPreset(learning_rate=0.017, row_sample=0.7, column_sample="0.35")
 GBT_NUMERIC = L.BoostingPreset(learning_rate=0.02, row_sample=0.5, column_sample="0.7")
-GBT_ONE_HOT = L.BoostingPreset(learning_rate=0.01, patience=50, trees_per_step=25, column_sample="sqrt")
+GBT_ONE_HOT = L.BoostingPreset(learning_rate=0.01, patience=50, trees_per_step=50, column_sample="0.35")
 GBT_KFOLD = L.BoostingPreset(learning_rate=0.02, max_rounds=120, row_sample=0.7, column_sample="0.5")
 # One-hot values in fewer training rows than this share count as rare in the tree model.
 RARE_SHARE = 0.01
