@@ -45,42 +45,66 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[at].sum() + pairs, -30, 30))))
 
 
-def telling_terms(docs: list[np.ndarray], y: np.ndarray, size: int, min_docs: int = 3) -> np.ndarray:
-    """The `size` terms whose presence tells most about the label, by the chi-square statistic."""
-    n = np.bincount(np.concatenate(docs), minlength=1 << BITS).astype(float)
-    bad = np.bincount(np.concatenate([d for d, label in zip(docs, y) if label]), minlength=1 << BITS)
-    rate = y.mean()
-    chi = np.where(n >= min_docs, (bad - n * rate) ** 2 / np.maximum(n * rate * (1 - rate), 1e-9), 0)
-    best = np.argsort(-chi, kind="stable")[:size]
-    return np.sort(best[chi[best] > 10.8])  # one in a thousand by chance
-
-
-def fit_machine(docs: list[np.ndarray], y: np.ndarray, prior: float, size: int = 1024, rank: int = 8, epochs: int = 40, decay: float = 1e-5) -> FactorizationMachine:
-    """Logistic loss, Adam steps. `prior` is the true share of label 1, which the sample may not have."""
+def _descend(rows: list[np.ndarray], y: np.ndarray, size: int, rank: int, epochs: int, rate: float, shrink: float) -> tuple[float, np.ndarray]:
+    """Fit the bias and, for each of `size` terms, its weight and factors: logistic loss, Adam steps.
+
+    `rows` are the terms of each text. Each step also moves every parameter towards 0 by `shrink`
+    of a full step, so only those whose gradient mostly has one sign leave 0.
+    """
     rng = np.random.default_rng(7)
-    terms = telling_terms(docs, y, size) if 0 < y.sum() < len(y) else np.empty(0, np.int64)
-    x = np.zeros((len(docs), len(terms)), bool)
-    for i, found in enumerate(docs):
-        x[i] = np.isin(terms, found, assume_unique=True)
-    rate = np.clip(y.mean() if len(y) else prior, 1e-3, 1 - 1e-3)
-    params = [np.array([np.log(rate / (1 - rate))]), np.zeros(len(terms)), rng.normal(0, 0.05, (len(terms), rank))]
-    moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
+    share = y.mean()
+    params = np.hstack([np.zeros((size, 1)), rng.normal(0, 0.05, (size, rank))])
+    # The last row is the bias.
+    params = np.vstack([params, np.zeros((1, rank + 1))])
+    params[-1, 0] = np.log(share / (1 - share))
+    mean, square = np.zeros_like(params), np.zeros_like(params)
     step = 0
-    for _ in range(epochs if len(terms) else 0):
-        for rows in np.array_split(rng.permutation(len(y)), max(1, len(y) // 256)):
-            batch, (bias, w, v) = x[rows].astype(float), params
-            sums = batch @ v
-            margin = bias[0] + batch @ w + (sums**2 - batch @ v**2).sum(axis=1) / 2
-            error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - y[rows]) / len(rows)
-            grads = [np.array([error.sum()]), batch.T @ error + decay * w, batch.T @ (error[:, None] * sums) - v * (batch.T @ error)[:, None] + decay * v]
+    for _ in range(epochs):
+        for batch in np.array_split(rng.permutation(len(y)), max(1, len(y) // 256)):
+            # The bias is a term of every text, and has no factors.
+            terms = np.concatenate([x for i in batch for x in (rows[i], [size])]).astype(np.int64)
+            lengths = np.array([len(rows[i]) + 1 for i in batch])
+            starts, text = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(batch)), lengths)
+            found = params[terms]
+            sums = np.add.reduceat(found, starts, axis=0)
+            squares = np.add.reduceat((found[:, 1:] ** 2).sum(axis=1), starts)
+            margin = sums[:, 0] + ((sums[:, 1:] ** 2).sum(axis=1) - squares) / 2
+            error = ((1 / (1 + np.exp(-np.clip(margin, -30, 30))) - y[batch]) / len(batch))[text]
+            slopes = [error, *(error[:, None] * (sums[text, 1:] - found[:, 1:])).T]
+            gradient = np.stack([np.bincount(terms, g, size + 1) for g in slopes], axis=1) + 1e-5 * params
+            gradient[-1, 1:] = 0
             step += 1
-            for p, g, (m, s) in zip(params, grads, moments):
-                m += 0.1 * (g - m)
-                s += 0.001 * (g**2 - s)
-                p -= 0.02 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
+            mean += 0.1 * (gradient - mean)
+            square += 0.001 * (gradient**2 - square)
+            params -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+            params[:-1] = np.sign(params[:-1]) * np.maximum(np.abs(params[:-1]) - shrink * rate, 0)
+            params[-1, 1:] = 0
+    return float(params[-1, 0]), params[:-1]
+
+
+def _rows(docs: list[np.ndarray], terms: np.ndarray) -> list[np.ndarray]:
+    """Each text's hashes as positions in the sorted `terms`, without those that aren't in it."""
+    at = np.full(1 << BITS, -1)
+    at[terms] = np.arange(len(terms))
+    return [found[found >= 0] for found in (at[d] for d in docs)]
+
+
+def fit_machine(docs: list[np.ndarray], y: np.ndarray, prior: float, min_docs: int = 3, rank: int = 8) -> FactorizationMachine:
+    """Fit on all terms that `min_docs` texts hold. `prior` is the true share of label 1, which the sample may not have.
+
+    A first fit shrinks what it learns, so a term that tells nothing alone or with another one ends
+    with neither weight nor factors. Shrinking also weakens the terms that are left, so a second fit
+    learns these anew without it.
+    """
     prior = np.clip(prior, 1e-3, 1 - 1e-3)
-    shift = np.log(prior / (1 - prior)) - np.log(rate / (1 - rate))
-    return FactorizationMachine(terms, float(params[0][0] + shift), params[1], params[2])
+    terms, bias, params = np.empty(0, np.int64), float(np.log(prior / (1 - prior))), np.empty((0, rank + 1))
+    if 0 < y.sum() < len(y):
+        terms = np.flatnonzero(np.bincount(np.concatenate(docs), minlength=1 << BITS) >= min_docs)
+        _, params = _descend(_rows(docs, terms), y, len(terms), rank=4, epochs=20, rate=0.01, shrink=0.5)
+        terms = terms[params.any(axis=1)]
+        learnt, params = _descend(_rows(docs, terms), y, len(terms), rank=rank, epochs=40, rate=0.02, shrink=0)
+        bias += learnt - float(np.log(y.mean() / (1 - y.mean())))
+    return FactorizationMachine(terms, bias, params[:, 0], params[:, 1:])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", per_class: int = 6000) -> FactorizationMachine:

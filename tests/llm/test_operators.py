@@ -236,6 +236,17 @@ def test_models_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in quality_model.score_quality(none, quality_model.fit_quality(docs, known.limit(0))).collect())
 
 
+def test_toxicity_that_only_a_pair_of_words_tells(spark):
+    # Invented texts: toxic if they hold both words or neither, so that no word tells anything alone.
+    rng = random.Random(6)
+    filler = [f"w{i}" for i in range(80)]
+    pairs = [(rng.random() < 0.5, rng.random() < 0.5) for _ in range(4000)]
+    docs = table(spark, [(i, " ".join(rng.sample(filler, 20) + ["blarg"] * a + ["group"] * b), None) for i, (a, b) in enumerate(pairs)])
+    labels = spark.createDataFrame([(i, int(a == b)) for i, (a, b) in enumerate(pairs)], "doc_id long, toxic int")
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.where("doc_id < 3000"))).where("doc_id >= 3000").collect()
+    assert np.mean([(r.score >= 0.5) == (pairs[r.doc_id][0] == pairs[r.doc_id][1]) for r in scores]) > 0.9
+
+
 def test_empty_tables(spark, empty):
     lines = rank_lines()
     assert all(
