@@ -145,12 +145,18 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
 
 
 def with_clear_language(docs: DataFrame, model: LanguageModel, text: str = "text", margin: float = 0.005) -> DataFrame:
-    """The documents that `identify` doesn't reject, filtered in one pass without a join."""
+    """The documents that `identify` doesn't reject, filtered in one pass without a join.
+
+    An empty model, learnt from a corpus without language labels, can't tell languages apart, so
+    then only texts without a letter go.
+    """
     shared, at = broadcast_model(docs, model), docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = Judge(pickle.loads(shared.value), margin)
         for batch in batches:
-            yield batch.filter(pa.array([not judge(t).rejected for t in batch.column(at).to_pylist()], pa.bool_()))
+            texts = batch.column(at).to_pylist()
+            clear = [not judge(t).rejected if judge.names else any(map(str.isalpha, t or "")) for t in texts]
+            yield batch.filter(pa.array(clear, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

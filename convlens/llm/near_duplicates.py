@@ -219,23 +219,8 @@ def against_hubs(pairs: DataFrame, texts: DataFrame, known: Frequencies) -> Data
     return with_texts(pairs, texts).mapInArrow(run, "a long, b long, entry long, role long")
 
 
-def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Group documents that are linked, directly or through others, by similar word shingles.
-
-    Two documents link when the Jaccard similarity of their sets of lower-cased 5-word shingles is
-    0.75 or more. A text with fewer words has one shingle; a text without words, or a missing one,
-    has none and links with nothing. The result is exact, up to collisions of 64-bit fingerprints:
-    no list, pair or document is capped or sampled.
-
-    Candidates come from an index of each document's rarest shingles. Short lists yield pairs. In
-    a crowded list each member is compared with one hub only, and members that differ from it meet
-    in a second index of their differences, so a group of edited copies costs no pairs.
-
-    Rows without a key are left out; rows that repeat a key and text count once. Other columns are
-    ignored. Returns key, n_shingles and component_id, the smallest key of the group.
-    """
-    named = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text")).where("key is not null")
-    sizes, known = count_shingles(named)
+def _groups(named: DataFrame, sizes: DataFrame, known: Frequencies) -> DataFrame:
+    """Shingle count and smallest linked key of each key; rows that repeat a key must repeat its text."""
     entries = index_entries(named, known)
     pairs = stored(listed_pairs(entries), "candidates")
     hubs = stored(hub_pairs(entries), "hubs")
@@ -258,10 +243,72 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         apart = pairs.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b").join(nearest, ["a", "b"], "left_anti")
         groups = components(links.union(verified(apart, texts)))
     found = sizes.groupBy("key").agg(F.max("n").alias("n_shingles")).join(groups.withColumnRenamed("node", "key"), "key", "left")
-    return found.select(F.col("key").alias(key), "n_shingles", F.coalesce("component", "key").alias("component_id"))
+    return found.select("key", "n_shingles", F.coalesce("component", "key").alias("component"))
+
+
+def _row(key: Column, text: Column) -> Column:
+    """A fingerprint of key and text; a missing text counts as empty."""
+    return F.xxhash64(key, F.coalesce(text, F.lit(b"")))
+
+
+def _rows_by_group(named: DataFrame) -> DataFrame:
+    """Groups of (key, text) pairs where a key may have several texts: row, key, n_shingles and component.
+
+    The smallest fingerprint of a group's pairs names it.
+    """
+    rows = named.select(_row(F.col("key"), F.col("text")).alias("key"), "text")
+    found = _groups(rows, *count_shingles(rows)).withColumnRenamed("key", "row")
+    return stored(found.join(named.select(_row(F.col("key"), F.col("text")).alias("row"), "key").distinct(), "row"), "groups-by-row")
+
+
+def _named(docs: DataFrame, key: str, text: str) -> DataFrame:
+    return docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text")).where("key is not null")
+
+
+def _repeats(sizes: DataFrame) -> bool:
+    return not sizes.groupBy("key").count().where("count > 1").isEmpty()
+
+
+def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Group documents that are linked, directly or through others, by similar word shingles.
+
+    Two documents link when the Jaccard similarity of their sets of lower-cased 5-word shingles is
+    0.75 or more. A text with fewer words has one shingle; a text without words, or a missing one,
+    has none and links with nothing. The result is exact, up to collisions of 64-bit fingerprints:
+    no list, pair or document is capped or sampled.
+
+    Candidates come from an index of each document's rarest shingles. Short lists yield pairs. In
+    a crowded list each member is compared with one hub only, and members that differ from it meet
+    in a second index of their differences, so a group of edited copies costs no pairs.
+
+    Rows without a key are left out; rows that repeat a key and text count once, and a key with
+    several texts gives a row for each. Other columns are ignored. Returns key, n_shingles and
+    component_id, the smallest key of the group.
+    """
+    named = _named(docs, key, text)
+    sizes, known = count_shingles(named)
+    if _repeats(sizes):
+        rows = _rows_by_group(named)
+        smallest = rows.groupBy("component").agg(F.min("key").alias("smallest"), F.count(F.lit(1)).alias("size")).where("size > 1")
+        found = rows.join(smallest, "component", "left").withColumn("component", F.coalesce("smallest", "key"))
+    else:
+        found = _groups(named, sizes, known)
+    return found.select(F.col("key").alias(key), "n_shingles", F.col("component").alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents left when each group of near duplicates keeps the one with the smallest key."""
-    dropped = near_duplicate_groups(docs, key, text).where(F.col("component_id") != F.col(key)).select(key)
+    """The documents left when each group of near duplicates keeps the one with the smallest key.
+
+    A key that has several texts neither drops nor saves the others: each text is judged by itself.
+    Rows that repeat key and text stay or go together, and rows without a key stay.
+    """
+    named = _named(docs, key, text)
+    sizes, known = count_shingles(named)
+    if _repeats(sizes):
+        rows = _rows_by_group(named)
+        kept = rows.groupBy("component").agg(F.min(F.struct("key", "row")).alias("kept")).select("kept.row")
+        dropped = rows.select("row").join(kept, "row", "left_anti")
+        row = _row(F.col(key).cast("long"), F.col(text).cast("binary"))
+        return docs.join(dropped, row == dropped["row"], "left_anti")
+    dropped = _groups(named, sizes, known).where("component <> key").select(F.col("key").alias(key))
     return docs.join(dropped, key, "left_anti").select(docs.columns)

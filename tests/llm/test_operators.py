@@ -115,6 +115,24 @@ def test_repeated_passages_are_cut_after_their_first_document(docs, texts, windo
     assert all(rows[i].text == texts[i - 100] and rows[i].key == "k" for i, (_, gone, _) in want.items() if not gone)
 
 
+def test_one_key_on_several_texts(spark):
+    # Invented texts: key 2 has a text of its own, a copy of key 1's, and a missing one.
+    rng = random.Random(9)
+    make = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    shared, own, other, passage = make(60), make(80), make(40), make(20)
+    rows = [(1, f"{shared} {passage}", "x"), (2, own, "x"), (2, f"{shared} {passage}", "x"), (2, None, "x"), (3, f"{other} {passage}", "x"), (3, own + " end", "x"), (None, own, "x")]
+    for order in (rows, rows[::-1]):
+        docs = table(spark, order).coalesce(1)
+        groups = near_duplicates.near_duplicate_groups(docs).collect()
+        assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in groups) == [(1, 76, 1), (2, 0, 2), (2, 76, 1), (2, 76, 2), (3, 56, 3), (3, 77, 2)]
+        left = near_duplicates.without_near_duplicates(docs)
+        assert left.columns == docs.columns
+        assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == sorted([(0, own), (1, rows[0][1]), (2, own), (2, ""), (3, rows[4][1])])
+        cut = passage_dedup.without_repeated_passages(docs).collect()
+        want = [(0, own, 0), (1, rows[0][1], 0), (2, own, 0), (2, "", 80), (2, None, 0), (3, f"{other} ", 20), (3, "end", 80)]
+        assert sorted((r.doc_id or 0, str(r.text), r.n_removed) for r in cut) == sorted((i, str(t), n) for i, t, n in want)
+
+
 def test_token_ids_equal_the_tokenizer_and_decode_to_the_text(spark, docs, texts):
     lines = rank_lines()
     encoding = tiktoken.Encoding("t", pat_str=packing.SPLIT_PATTERN, mergeable_ranks=packing.read_ranks(lines), special_tokens={})
@@ -199,7 +217,9 @@ def test_language_of_held_out_texts(spark, empty):
     assert {(r.lang_pred, r.score, r.rejected) for r in rows if r.doc_id == 99} == {("und", 0.0, True)}
     assert sum(not r.rejected for r in rows) >= 78 and {r.lang_pred for r in rows} == {"en", "de", "und"}
     assert language.with_clear_language(table(spark, [(1, make("en"), None), (2, "?", None)]), model).count() == 1
-    assert {r.rejected for r in language.identify(table(spark, [(1, "a", None)]), language.fit_languages(empty)).collect()} == {True}
+    unlearnt, odd = language.fit_languages(empty), table(spark, [(1, "a", None), (2, "?", None), (3, None, None)])
+    assert {r.rejected for r in language.identify(odd, unlearnt).collect()} == {True}
+    assert [r.doc_id for r in language.with_clear_language(odd, unlearnt).collect()] == [1]
 
 
 def test_every_sampled_text_has_its_share_of_the_dictionary(spark):
