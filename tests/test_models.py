@@ -43,6 +43,33 @@ def test_boosting_stops_after_the_best_round(planted):
     assert scored["val"] < L.base_rate_loss(train, val)
 
 
+def test_boosting_spreads_rows_evenly_over_all_cores(spark, planted, monkeypatch):
+    # All training rows arrive in one partition, as when one file holds them.
+    tables = []
+    monkeypatch.setattr(L, "written", lambda df, path: tables.append(outputs.written(df, path)) or tables[-1])
+    train, val = planted.filter("split = 'train'").coalesce(1), planted.filter("split = 'val'").coalesce(1)
+    L.fit_boosted(train, val, [L.assembler(["x1", "x2", "x3"])], L.BoostingPreset(learning_rate=0.1, max_rounds=5, trees_per_step=5, max_depth=2))
+    for table in tables:
+        sizes = [r["count"] for r in table.groupBy(F.input_file_name()).count().collect()]
+        assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 1.2 * min(sizes)
+
+
+def test_forests_of_a_step_share_out_all_rows(spark, planted, monkeypatch):
+    monkeypatch.setattr(L, "SPLIT_ROWS", 1000)
+    for share in (0.3, 0.5, 0.7, 1.0):
+        preset = L.BoostingPreset(learning_rate=0.1, max_rounds=40, trees_per_step=10, row_sample=share, max_depth=4)
+        sizes = L.forest_sizes(preset, 4500)
+        assert sum(sizes) == 10 and L.forest_sizes(preset, 999) == [10]
+        held = [L.in_sample(3, i / len(sizes), share).cast("int") for i in range(len(sizes))]
+        rows = spark.range(20000).select(*(h.alias(f"s{i}") for i, h in enumerate(held))).toPandas()
+        assert (rows.sum(axis=1) > 0).all() and all(abs(m - share) < 0.02 for m in rows.mean())
+    train, val = planted.filter("split = 'train'"), planted.filter("split = 'val'")
+    model, report = L.fit_boosted(train, val, [L.assembler(["x1", "x2", "x3"])], L.BoostingPreset(learning_rate=0.1, max_rounds=40, trees_per_step=10, max_depth=4))
+    assert sum(s.getNumTrees for s in model.stages if hasattr(s, "trees")) == report.best_round
+    loss = L.split_losses(L.probability(model, val))["val"]
+    assert abs(loss - dict(report.round_losses)[report.best_round]) < 1e-9 and loss < L.base_rate_loss(train, val)
+
+
 def test_logistic_beats_base_rate(planted):
     train, val = planted.filter("split = 'train'"), planted.filter("split = 'val'")
     model = L.fit_logistic(train, [L.assembler(["x1", "x2", "x3"])])
