@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from convlens.plans import features as FT
-from convlens.plans.context import load_inputs
+from convlens.plans.context import LogInputs, load_inputs
 
 
 def test_keyed_frame_equals_per_feature_builders(spark, sf_small, odd_dir):
@@ -60,6 +60,29 @@ def test_sequence_frame_equals_per_entity_builders(spark, sf_small, odd_dir):
             assert part.exceptAll(mine).count() == 0, prefix
 
 
+def test_user_frame_moves_each_row_once(spark, sf_small):
+    inp = load_inputs(spark, sf_small)
+    targets = inp.targets.localCheckpoint()
+    frame = FT.sequence_group_features(LogInputs(targets, targets.filter("is_trade IS NOT NULL")))
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
+def test_history_counts_of_the_user_frame(spark):
+    # Made-up rows: users 1 and missing, items 5, 6 and missing, a request without a label in slot 3.
+    data = [(1, 1, 1, 5), (2, 1, 1, 5), (3, 3, None, 5), (4, 5, 0, 5), (5, 6, 0, 5), (6, 5, 0, 6), (7, 5, 0, None), (8, 11, 0, 5)]
+    rows = [(i, slot, label, slot * 43200, user, item) for i, slot, label, item in data for i, user in ((i, 1), (i + 100, None))]
+    rows = spark.createDataFrame(rows, "instance_id long, slot long, is_trade int, context_timestamp long, user_id long, item_id long")
+    others = {c: F.lit("x") for c in ("item_major_cate", "predict_major_cate", "predict_category_property", "item_second_cate")}
+    rows = rows.withColumns({**others, "item_brand_id": F.lit(2), "shop_id": F.lit(3)})
+    inp = LogInputs(rows, rows.filter("is_trade IS NOT NULL"))
+    got, want = FT.sequence_group_features(inp), FT.user_history_view_features(inp)
+    mine = got.select(want.columns)
+    assert mine.exceptAll(want).count() == 0 and want.exceptAll(mine).count() == 0
+    found = {r.instance_id: r.user_view_item_num for r in got.collect()}
+    assert [found[i] for i in range(1, 9)] == [None, None, 2, 2, 1, None, None, None] and {found[i] for i in range(101, 109)} == {None}
+
+
 # Single-feature queries, each compared with DuckDB SQL elsewhere in the tests, whose columns
 # the feature table carries unchanged.
 SINGLE_QUERIES = [
