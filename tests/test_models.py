@@ -168,6 +168,27 @@ def test_rare_values_share_one_indicator_per_attribute(spark):
     assert [i for i, v in sorted(vectors.items()) if 3 in v.indices] == [8, 9]
 
 
+def test_rare_tokens_find_their_positions_apart_from_common_ones(spark, monkeypatch):
+    # Made-up rows: three colours, a city per two rows and a missing size; the last rows were not in the fit.
+    rows = spark.range(60).select(F.col("id").alias("row_id"), (F.col("id") % 3).alias("colour"), (F.col("id") / 2).cast("int").alias("city"), F.lit(None).alias("size"))
+    tokens = rows.select("row_id", EN.attribute_tokens(["colour", "city", "size"]))
+    book = EN.one_hot_positions(tokens.where("row_id < 50"))
+    place = {r.token: r.position for r in book.collect()}
+    for pool in (False, True):
+        found = []
+        for common in (100_000, 5):
+            monkeypatch.setattr(EN, "COMMON_TOKENS", common)
+            found.append({r.row_id: r.features for r in EN.one_hot_vectors(tokens, book, pool_rare=pool).collect()})
+        want = {r.row_id: sorted(place.get(t, len(place) + i) for i, t in enumerate(r.tokens) if pool or t in place) for r in tokens.collect()}
+        assert found[0] == found[1] and {i: list(v.indices) for i, v in found[1].items()} == want
+
+
+def test_common_tokens_are_not_shuffled(spark):
+    tokens = spark.range(1000).select(F.col("id").alias("row_id"), F.array(F.lit("a=1"), F.concat(F.lit("b="), F.col("id") % 7)).alias("tokens"))
+    common = EN.one_hot_positions(tokens).select("token", "position").toArrow()
+    assert "Exchange" not in EN._with_common(tokens, common, "tokens")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_blended_models_score_every_request_and_publish(spark, sf_small, tmp_path):
     scores = FTB.train_blend_predict(spark, sf_small, str(tmp_path)).toPandas()
     requests = tables.requests(spark, sf_small).select("instance_id").distinct().count()
