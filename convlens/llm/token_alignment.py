@@ -40,16 +40,6 @@ def piece_tokens(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     return [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode() for p in pieces]
 
 
-def byte_ends(ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Where each token ends, from the end of its span and the number of its bytes.
-
-    Spans hold whole characters. Tokens that share a character have spans that don't fit their
-    size; their own bytes tell where in the character they end.
-    """
-    shared = np.diff(ends, prepend=0) != sizes
-    return np.where(shared, np.cumsum(sizes), ends) if shared.any() else ends
-
-
 @dataclass
 class Words:
     """Alignments of the words seen so far, by the word's place in the lists."""
@@ -96,9 +86,8 @@ class Aligner:
     def _align(self, block: list[str], known: Words) -> None:
         text = " ".join(block)
         raw = f" {text}".encode()
-        first = self.a.encode(f" {text}", add_special_tokens=False)
-        second = self.b.encode(text, return_type="proto").pieces
-        a, b = first.ids, [p.id for p in second]
+        a = self.a.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids
+        b = self.b.encode(text, out_type=int)
         if b"".join(map(self.a_bytes.__getitem__, a)) != raw or b"".join(map(self.b_bytes.__getitem__, b)) != raw:
             if len(block) > 1:
                 for word in block:
@@ -107,10 +96,8 @@ class Aligner:
                 self._know(known, block, [""], [np.empty(0, np.int64)], np.zeros((1, 4), np.int64))
             return
         a, b = np.array(a), np.array(b)
-        # Spans of the first count characters, those of the second bytes without the leading space.
-        starts = np.flatnonzero((np.frombuffer(raw + b" ", np.uint8) & 0xC0) != 0x80)
-        a_ends = byte_ends(starts[[end for _, end in first.offsets]], self.a_sizes[a])
-        b_ends = byte_ends(np.array([p.end for p in second]) + 1, self.b_sizes[b])
+        # The tokens give the text back byte for byte, so their own sizes tell where each one ends.
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         word_ends = np.cumsum([len(w.encode()) + 1 for w in block])
 
         cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)

@@ -62,6 +62,23 @@ def plainly_aligned(texts: list[str | None]) -> list[tuple]:
     return out
 
 
+def test_words_are_aligned_from_ids_alone():
+    aligner, known = token_alignment.Aligner(*contents()), token_alignment.Words()
+    pieces = aligner.b
+
+    class Ids:
+        """Gives ids only; spans would cost more than the encoding."""
+
+        def encode(self, text, out_type):
+            assert out_type is int
+            return pieces.encode(text, out_type=int)
+
+    aligner.b = Ids()
+    words = ["plain", "naïve", "日本語", "🙂🙂", "x=1;"]
+    aligner.add(words, known)
+    assert list(known.places) == words and (known.sizes[:, 2:] > 0).all()
+
+
 def test_alignment_equals_whole_texts(spark):
     """Made-up texts with every kind of white space, characters of several bytes, and marks that don't come back."""
     rng = random.Random(5)
